@@ -400,3 +400,33 @@ def orphan_counts(spark: SparkSession, base: str) -> DataFrame:
         n = rows.join(ids, rows["object_id"] == ids["__cid"], "left_anti").agg(F.count(F.lit(1)).alias("count"))
         parts.append(n.select(F.lit(label).alias("record_type"), F.col("count").cast("long")))
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- summary
+
+def cutoff_summary(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
+    """One row each for readings, accounts and communities: cutoff, estimate and share of the table."""
+    from sunset.billing.readings import unbilled
+    from sunset.billing.schema import READING_YEARS
+
+    t = billing_tables(spark, base)
+    r_lim = limit(READING_YEARS, as_of)
+    c_lim = limit(CONTACT_YEARS, as_of)
+    r_cut = cutoffs.last_expired(t["reading"], "reading_id", "date_imported", r_lim).select("cutoff_id")
+    r_est = unbilled(t["reading"], t["sm_usage"], as_of).agg(F.count(F.lit(1)).alias("candidates"))
+    r_total = t["reading"].agg(F.count(F.lit(1)).alias("total"))
+    c_total = t["contact"].agg(F.count(F.lit(1)).alias("total"))
+    parts = [
+        ("readings", r_lim, r_cut.crossJoin(r_est).crossJoin(r_total)),
+        ("accounts", c_lim, cutoffs.max_key(inactive_account_set(t, as_of), "contact_id").crossJoin(c_total)),
+        ("communities", c_lim, cutoffs.max_key(deletable_community_set(t, as_of), "contact_id").crossJoin(c_total)),
+    ]
+    result = None
+    for name, lim, df in parts:
+        row = df.select(
+            F.lit(name).alias("cutoff_type"), F.col("cutoff_id").cast("long"), ts(lim).alias("cutoff_date"),
+            F.col("candidates").cast("long").alias("estimated_deletions"),
+            pct("candidates", "total").alias("percentage"),
+        )
+        result = row if result is None else result.unionByName(row)
+    return result
