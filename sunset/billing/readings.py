@@ -251,3 +251,24 @@ def reading_id_range_batches(spark: SparkSession, base: str, start: int = 1, siz
     cutoff = int(scalar(cut, "cutoff_id"))
     keys = purge_keys(t["reading"], t["sm_usage"], as_of).select("reading_id")
     return id_range_batches(spark, keys, "reading_id", start, cutoff, size)
+
+
+def reading_expiry_stream(spark: SparkSession, base: str, as_of: datetime = AS_OF, run_id: str | None = None) -> DataFrame:
+    """Expired, unbilled readings kept current by a restartable stream over the reading files.
+
+    The stream consumes the reading files under ``base`` and appends what
+    has expired to a table in the run folder; the accumulated table is
+    returned once everything present has been consumed.
+    """
+    from sunset.billing.schema import DECLARED
+    from sunset.sources.workdir import new_run_dir
+    from sunset.streaming.reading_expiry import read_expired, start_expiry_stream
+
+    t = billing_tables(spark, base)
+    _, folder = new_run_dir(spark, "reading_expiry_stream", run_id)
+    query = start_expiry_stream(
+        spark, base, DECLARED["reading"], t["sm_usage"], limit(READING_YEARS, as_of),
+        f"{folder}/expired", f"{folder}/checkpoint", file_glob="reading.parquet",
+    )
+    query.awaitTermination()
+    return read_expired(spark, f"{folder}/expired")
