@@ -23,7 +23,6 @@ orphans      emails and notes owned as an account by a contact that is gone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +51,9 @@ from sunset.functions.numbers import pct
 from sunset.functions.text import name_starts_with
 from sunset.operators import cutoffs
 from sunset.operators.eligibility import Guard, without_guards
+from sunset.plans.cascade import cascade
 from sunset.plans.engine import Plan, PurgeRun, cap_check, plan_counts
+from sunset.sources.links import Link
 from sunset.sources.tables import TableSet
 
 # Children before parents: the order in which tables are rewritten.
@@ -69,6 +70,27 @@ DELETE_ORDER = (
     "contact",
 )
 READING_TABLES = ("reading", "sm_usage")
+
+# What a retired community takes with it: rows it owns as a community (type 49).
+COMMUNITY_LINKS = (
+    Link("tenant", "object_id", "contact", "contact_id", COMMUNITY),
+    Link("note", "object_id", "contact", "contact_id", COMMUNITY),
+    Link("email", "object_id", "contact", "contact_id", COMMUNITY),
+)
+
+# What an inactive account takes with it.  Notes are guarded as a tenant
+# contact's (type 94) but may also be owned as an account's (type 1): both go.
+ACCOUNT_LINKS = (
+    Link("tenant", "contact_id", "contact", "contact_id"),
+    Link("invoice", "object_id", "contact", "contact_id", ACCOUNT),
+    Link("journal_entry", "object_id", "contact", "contact_id", ACCOUNT),
+    Link("email", "object_id", "contact", "contact_id", ACCOUNT),
+    Link("note", "object_id", "contact", "contact_id", TENANT_CONTACT),
+    Link("note", "object_id", "contact", "contact_id", ACCOUNT),
+    Link("invoice_detail", "invoice_id", "invoice", "invoice_id"),
+    Link("sm_bill", "invoice_id", "invoice", "invoice_id"),
+    Link("subscription_invoice_detail", "invoice_detail_id", "invoice_detail", "invoice_detail_id"),
+)
 COMMUNITY_TABLES = ("contact", "tenant", "note", "email")
 ACCOUNT_TABLES = ("contact", "tenant", "invoice", "journal_entry", "note", "email", "invoice_detail", "sm_bill",
                   "subscription_invoice_detail")
@@ -76,17 +98,6 @@ ALL_TABLES = ("reading", "sm_usage", "contact", "tenant", "invoice", "journal_en
               "invoice_detail", "sm_bill", "subscription_invoice_detail")
 
 
-def _keys(df: DataFrame, cond: Column | None, key: str) -> DataFrame:
-    rows = df if cond is None else df.where(cond)
-    return rows.select(key)
-
-
-def _owned_by(df: DataFrame, owners: DataFrame, owner_types: Sequence[int], key: str) -> DataFrame:
-    """Keys of rows of ``df`` whose owner is one of ``owners`` (column ``__owner``) with one of the types."""
-    rows = df.where(F.col("object_type_id").isin(list(owner_types)))
-    return rows.join(owners, rows["object_id"] == owners["__owner"], "left_semi").select(key)
-
-
 def _by_column(df: DataFrame, col: str, values: DataFrame, key: str) -> DataFrame:
     v = values.select(F.col(values.columns[0]).alias("__v"))
     return df.join(v, df[col] == v["__v"], "left_semi").select(key)
@@ -116,12 +127,8 @@ def community_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
 
 
 def community_plan(t: TableSet, as_of: datetime = AS_OF) -> Plan:
-    owners = community_keys(t, as_of).select(F.col("contact_id").alias("__owner"))
-    plan = Plan()
-    plan.add("contact", "contact_id", owners.select(F.col("__owner").alias("contact_id")))
-    for table in ("tenant", "note", "email"):
-        plan.add(table, KEY[table], _owned_by(t[table], owners, [COMMUNITY], KEY[table]))
-    return plan
+    roots = {"contact": community_keys(t, as_of).select("contact_id")}
+    return cascade(t, KEY, roots, COMMUNITY_LINKS)
 
 
 def account_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
@@ -130,21 +137,8 @@ def account_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
 
 
 def account_plan(t: TableSet, as_of: datetime = AS_OF) -> Plan:
-    owners = account_keys(t, as_of).select(F.col("contact_id").alias("__owner"))
-    plan = Plan()
-    plan.add("contact", "contact_id", owners.select(F.col("__owner").alias("contact_id")))
-    plan.add("tenant", "tenant_id", _by_column(t["tenant"], "contact_id", owners, "tenant_id"))
-    invoices = _owned_by(t["invoice"], owners, [ACCOUNT], "invoice_id")
-    plan.add("invoice", "invoice_id", invoices)
-    plan.add("journal_entry", "journal_entry_id", _owned_by(t["journal_entry"], owners, [ACCOUNT], "journal_entry_id"))
-    plan.add("email", "email_id", _owned_by(t["email"], owners, [ACCOUNT], "email_id"))
-    plan.add("note", "note_id", _owned_by(t["note"], owners, [TENANT_CONTACT, ACCOUNT], "note_id"))
-    lines = _by_column(t["invoice_detail"], "invoice_id", invoices, "invoice_detail_id")
-    plan.add("invoice_detail", "invoice_detail_id", lines)
-    plan.add("sm_bill", "sm_bill_id", _by_column(t["sm_bill"], "invoice_id", invoices, "sm_bill_id"))
-    plan.add("subscription_invoice_detail", "subscription_invoice_detail_id",
-             _by_column(t["subscription_invoice_detail"], "invoice_detail_id", lines, "subscription_invoice_detail_id"))
-    return plan
+    roots = {"contact": account_keys(t, as_of).select("contact_id")}
+    return cascade(t, KEY, roots, ACCOUNT_LINKS)
 
 
 def _validly_old(as_of: datetime) -> Column:
