@@ -101,8 +101,8 @@ EXTRA_KEYS = {"tender": "tender_id", "tender_detail": "tender_detail_id", "sm_bi
 
 
 def _run(spark: SparkSession, job: str, tables: Mapping[str, DataFrame], plan: Plan, order, names,
-         max_pct: float | None = None) -> DataFrame:
-    run = PurgeRun(spark, job, tables, order, max_pct=max_pct)
+         max_pct: float | None = None, run: PurgeRun | None = None) -> DataFrame:
+    run = run or PurgeRun(spark, job, tables, order, max_pct=max_pct)
     counts, refused = run.execute(plan, names)
     return counts.withColumn("refused", F.lit(refused))
 
@@ -124,9 +124,11 @@ def full_account_cascade(spark: SparkSession, core: TableSet, side: Mapping[str,
     """The account purge plus tenders, tender details, bill notes and attachments, as one capped run."""
     tables = core.with_frames(side)
     keys = dict(KEY, **EXTRA_KEYS)
-    plan = cascade(tables, keys, {"contact": account_keys(core, as_of).select("contact_id")}, FULL_ACCOUNT_LINKS)
+    run = PurgeRun(spark, "full_account_cascade", tables, FULL_ACCOUNT_ORDER, max_pct=50.0)
+    roots = {"contact": account_keys(core, as_of).select("contact_id")}
+    plan = cascade(tables, keys, roots, FULL_ACCOUNT_LINKS, run.freezer("accounts"))
     names = [t for t in FULL_ACCOUNT_ORDER if t in plan.tables]
-    return _run(spark, "full_account_cascade", tables, plan, FULL_ACCOUNT_ORDER, names, max_pct=50.0)
+    return _run(spark, "full_account_cascade", tables, plan, FULL_ACCOUNT_ORDER, names, run=run)
 
 
 def unit_cascade(spark: SparkSession, core: TableSet, units: DataFrame, attrs: DataFrame, attr_types: DataFrame,

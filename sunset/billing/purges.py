@@ -51,7 +51,7 @@ from sunset.functions.numbers import pct
 from sunset.functions.text import name_starts_with
 from sunset.operators import cutoffs
 from sunset.operators.eligibility import Guard, without_guards
-from sunset.plans.cascade import cascade
+from sunset.plans.cascade import Freezer, cascade
 from sunset.plans.engine import Plan, PurgeRun, cap_check, plan_counts
 from sunset.sources.links import Link
 from sunset.sources.tables import TableSet
@@ -126,9 +126,9 @@ def community_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
     return without_guards(candidates, "contact_id", [guard]).select("contact_id", "last_updated_on", "contact_name")
 
 
-def community_plan(t: TableSet, as_of: datetime = AS_OF) -> Plan:
+def community_plan(t: TableSet, as_of: datetime = AS_OF, freeze: Freezer | None = None) -> Plan:
     roots = {"contact": community_keys(t, as_of).select("contact_id")}
-    return cascade(t, KEY, roots, COMMUNITY_LINKS)
+    return cascade(t, KEY, roots, COMMUNITY_LINKS, freeze)
 
 
 def account_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
@@ -136,9 +136,9 @@ def account_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
     return inactive_account_set(t, as_of, strict=True)
 
 
-def account_plan(t: TableSet, as_of: datetime = AS_OF) -> Plan:
+def account_plan(t: TableSet, as_of: datetime = AS_OF, freeze: Freezer | None = None) -> Plan:
     roots = {"contact": account_keys(t, as_of).select("contact_id")}
-    return cascade(t, KEY, roots, ACCOUNT_LINKS)
+    return cascade(t, KEY, roots, ACCOUNT_LINKS, freeze)
 
 
 def _validly_old(as_of: datetime) -> Column:
@@ -186,15 +186,22 @@ def orphan_plan(t: TableSet) -> Plan:
     return plan
 
 
-def combined_plan(t: TableSet, only: str = "all", as_of: datetime = AS_OF) -> Plan:
-    """The reading, community and account rules judged on the same input, merged."""
+def combined_plan(t: TableSet, only: str = "all", as_of: datetime = AS_OF, run: PurgeRun | None = None) -> Plan:
+    """The reading, community and account rules judged on the same input, merged.
+
+    With ``run``, each rule's keys are frozen in the run folder as they are
+    derived, so no rule is computed twice.
+    """
     rules = {"readings": reading_plan, "communities": community_plan, "accounts": account_plan}
     if only != "all" and only not in rules:
         raise ValueError(f"unknown target {only!r}; expected all, readings, communities or accounts")
     plan = Plan()
     for name, rule in rules.items():
         if only in ("all", name):
-            plan = plan.merge(rule(t, as_of))
+            if run is not None and rule is not reading_plan:
+                plan = plan.merge(rule(t, as_of, run.freezer(name)))
+            else:
+                plan = plan.merge(rule(t, as_of))
     return plan
 
 
@@ -233,7 +240,8 @@ def community_purge_job(spark: SparkSession, base: str, as_of: datetime = AS_OF,
     """Delete retired communities no tenancy protects, with their tenancies, notes and emails."""
     t = billing_tables(spark, base)
     run = PurgeRun(spark, "community_purge", t, DELETE_ORDER, run_id, max_pct=None)
-    counts, _ = run.execute(community_plan(t, as_of), COMMUNITY_TABLES, execute)
+    plan = community_plan(t, as_of, run.freezer("communities") if execute else None)
+    counts, _ = run.execute(plan, COMMUNITY_TABLES, execute)
     return counts
 
 
@@ -242,7 +250,8 @@ def account_purge_job(spark: SparkSession, base: str, as_of: datetime = AS_OF, r
     """Delete accounts inactive for seven years with everything they own, capped at ``max_pct`` per table."""
     t = billing_tables(spark, base)
     run = PurgeRun(spark, "account_purge", t, DELETE_ORDER, run_id, max_pct=max_pct)
-    counts, refused = run.execute(account_plan(t, as_of), ACCOUNT_TABLES, execute)
+    plan = account_plan(t, as_of, run.freezer("accounts") if execute else None)
+    counts, refused = run.execute(plan, ACCOUNT_TABLES, execute)
     if refused:
         raise_refused(counts, max_pct)
     return counts
@@ -287,7 +296,7 @@ def cleanup_run(spark: SparkSession, base: str, only: str = "all", as_of: dateti
     """Readings, then communities, then accounts as one capped, resumable run."""
     t = billing_tables(spark, base)
     run = PurgeRun(spark, "cleanup", t, DELETE_ORDER, run_id, max_pct=max_pct)
-    plan = combined_plan(t, only, as_of)
+    plan = combined_plan(t, only, as_of, run)
     ranges = None
     if "reading" in plan.tables:
         frozen = run.freeze(plan)

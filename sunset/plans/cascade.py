@@ -16,12 +16,15 @@ the data.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunset.plans.engine import Plan
+from sunset.plans.engine import Plan, TablePlan
+
+# Writes one table's keys and returns them read back: (table, key column, keys) -> keys.
+Freezer = Callable[[str, str, DataFrame], DataFrame]
 from sunset.sources.links import Link
 
 
@@ -55,16 +58,34 @@ def walk_order(links: Sequence[Link], roots: Sequence[str]) -> list[Link]:
 
 
 def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Mapping[str, DataFrame],
-            links: Sequence[Link]) -> Plan:
+            links: Sequence[Link], freeze: Freezer | None = None) -> Plan:
     """A plan deleting ``roots`` and every row reachable from them along ``links``.
 
     ``keys`` names each table's key column; ``roots`` maps a root table to a
     DataFrame holding the keys to delete in that table's key column.
+
+    With ``freeze``, each table's keys are written as soon as they are
+    complete (parents first) and children are derived from the written
+    parent keys, so the eligibility behind the roots is computed once, not
+    once per descendant table.
     """
     plan = Plan()
     for table, df in roots.items():
         plan.add(table, keys[table], df.select(keys[table]))
-    for link in walk_order(links, list(roots)):
+    order = walk_order(links, list(roots))
+    frozen: set[str] = set()
+
+    def settle(pending: list[Link]) -> None:
+        if freeze is None:
+            return
+        for table, tp in list(plan.tables.items()):
+            if table not in frozen and all(l.child != table for l in pending):
+                plan.tables[table] = TablePlan(table, tp.key, freeze(table, tp.key, tp.keys))
+                frozen.add(table)
+
+    settle(order)
+    for i, link in enumerate(order):
+        settle(order[i:])
         if link.parent not in plan.tables:
             continue
         parent_keys = plan.tables[link.parent].keys.select(
@@ -75,4 +96,5 @@ def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Map
             child = child.where(F.col(link.type_col or "object_type_id") == link.type_id)
         hit = child.join(parent_keys, child[link.child_col] == parent_keys["__parent_key"], "left_semi")
         plan.add(link.child, keys[link.child], hit.select(keys[link.child]))
+    settle([])
     return plan

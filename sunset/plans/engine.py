@@ -83,6 +83,13 @@ def surviving_rows(df: DataFrame, tp: TablePlan) -> DataFrame:
     return df.join(keys, df[tp.key] == keys["__key"], "left_anti")
 
 
+def flag_deleted(df: DataFrame, tp: TablePlan) -> DataFrame:
+    """``df`` with a boolean ``deleted`` column: one pass that splits it into archive and survivors."""
+    keys = tp.keys.select(F.col(tp.key).alias("__key")).distinct().withColumn("__hit", F.lit(True))
+    joined = df.join(keys, df[tp.key] == keys["__key"], "left")
+    return joined.select(*[df[c] for c in df.columns], F.coalesce(F.col("__hit"), F.lit(False)).alias("deleted"))
+
+
 def plan_counts(tables: Mapping[str, DataFrame], plan: Plan, names: Sequence[str]) -> DataFrame:
     """``(table_name, rows_before, rows_deleted, rows_after)`` for every named table, zeros kept.
 
@@ -134,8 +141,17 @@ class PurgeRun:
 
     # ---------------------------------------------------------- locations
     def path(self, kind: str, table: str | None = None) -> str:
+        """Run-folder location; archive and survivors are the two halves of one split write."""
+        if kind in ("archive", "survivors") and table:
+            return f"{self.folder}/split/{table}/deleted={'true' if kind == 'archive' else 'false'}"
         return f"{self.folder}/{kind}" + (f"/{table}" if table else "")
 
+    def _read_half(self, kind: str, table: str) -> DataFrame:
+        path = self.path(kind, table)
+        if self._exists(path):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], self.tables[table].schema)
+
     def _exists(self, path: str) -> bool:
         try:
             self.spark.read.parquet(path).limit(0).collect()
@@ -144,6 +160,15 @@ class PurgeRun:
             return False
 
     # ---------------------------------------------------------- steps
+    def freezer(self, part: str):
+        """A cascade freezer writing each table's keys under ``plan_parts/<part>`` once (reused on restart)."""
+        def write(table: str, key: str, keys: DataFrame) -> DataFrame:
+            target = f"{self.folder}/plan_parts/{part}/{table}"
+            if not self._exists(target):
+                keys.select(key).distinct().write.mode("overwrite").parquet(target)
+            return self.spark.read.parquet(target)
+        return write
+
     def freeze(self, plan: Plan) -> Plan:
         """Write every table's keys once (reusing them on restart) and return the frozen plan."""
         frozen = Plan()
@@ -172,10 +197,11 @@ class PurgeRun:
                 continue
             started = time.perf_counter()
             df = self.tables[tp.table]
-            deleted_rows(df, tp).write.mode("overwrite").parquet(self.path("archive", tp.table))
-            surviving_rows(df, tp).write.mode("overwrite").parquet(self.path("survivors", tp.table))
-            archived = self.spark.read.parquet(self.path("archive", tp.table)).count()
-            kept = self.spark.read.parquet(self.path("survivors", tp.table)).count()
+            split = f"{self.folder}/split/{tp.table}"
+            flag_deleted(df, tp).write.mode("overwrite").partitionBy("deleted").parquet(split)
+            halves = {str(r.deleted).lower(): r["count"]
+                      for r in self.spark.read.parquet(split).groupBy("deleted").count().collect()}
+            archived, kept = halves.get("true", 0), halves.get("false", 0)
             elapsed = int((time.perf_counter() - started) * 1000)
             self._append_log(tp, archived, kept, elapsed, (range_logs or {}).get(tp.table))
         return self.log()
@@ -198,21 +224,22 @@ class PurgeRun:
             )
         rows.write.mode("append").parquet(self.path("log"))
 
-    def survivors(self, table: str) -> DataFrame:
+    def survivors(self, table: str, written: set[str] | None = None) -> DataFrame:
         """The table after the run: its survivors if the run rewrote it, else the input."""
-        if table in self.written_tables():
-            return self.spark.read.parquet(self.path("survivors", table))
+        if table in (self.written_tables() if written is None else written):
+            return self._read_half("survivors", table)
         return self.tables[table]
 
     def archive(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("archive", table))
+        return self._read_half("archive", table)
 
     def verify(self, frozen: Plan) -> DataFrame:
         """Per table: planned keys still present, kept rows before and after, and ``passed``."""
         result = None
+        written = self.written_tables()
         for tp in frozen.ordered(self.order):
             before = self.tables[tp.table]
-            after = self.survivors(tp.table)
+            after = self.survivors(tp.table, written)
             remaining = deleted_rows(after, tp).agg(F.count(F.lit(1)).alias("planned_remaining"))
             kept_before = surviving_rows(before, tp).agg(F.count(F.lit(1)).alias("kept_before"))
             kept_after = after.agg(F.count(F.lit(1)).alias("kept_after"))
@@ -236,9 +263,9 @@ class PurgeRun:
         failed = [r.table_name for r in rows if not r.passed]
         if failed:
             raise VerificationFailed(f"survivors do not match the plan for: {', '.join(failed)}")
+        written = self.written_tables()
         manifest = self.spark.createDataFrame(
-            [(r.table_name, self.path("survivors", r.table_name)) for r in rows
-             if r.table_name in self.written_tables()],
+            [(r.table_name, self.path("survivors", r.table_name)) for r in rows if r.table_name in written],
             "table_name string, location string",
         )
         manifest.write.mode("overwrite").parquet(self.path("published"))
@@ -252,10 +279,10 @@ class PurgeRun:
         lazy plan, exactly as a real run would count them.
         """
         if not execute:
-            counts = plan_counts(self.tables, plan, names)
+            counts = self._settle(plan_counts(self.tables, plan, names))
             return counts, self._refused(counts)
         frozen = self.freeze(plan)
-        counts = plan_counts(self.tables, frozen, names)
+        counts = self._settle(plan_counts(self.tables, frozen, names))
         if self._refused(counts):
             return counts, True
         self.apply(frozen, range_logs)
@@ -269,7 +296,11 @@ class PurgeRun:
             "table_name", F.col("rows_before").cast("long"), F.col("rows_deleted").cast("long"),
             F.col("rows_after").cast("long"),
         ).unionByName(untouched)
-        return result, False
+        return self._settle(result), False
+
+    def _settle(self, counts: DataFrame) -> DataFrame:
+        """Compute the per-table counts once (one small row per table) so later uses do not rescan."""
+        return self.spark.createDataFrame(counts.collect(), COUNTS_DDL)
 
     def _refused(self, counts: DataFrame) -> bool:
         if self.max_pct is None:
