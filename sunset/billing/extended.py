@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from sunset.billing.common import limit
 from sunset.billing.lines import own_date
-from sunset.billing.purges import ACCOUNT_LINKS, DELETE_ORDER, account_keys, community_keys
+from sunset.billing.purges import ACCOUNT_LINKS, account_keys, community_keys
 from sunset.billing.readings import purge_keys
-from sunset.billing.schema import ACCOUNT, AS_OF, CONTACT_YEARS, KEY, LINE_YEARS
+from sunset.billing.schema import ACCOUNT, AS_OF, CONTACT_YEARS, KEY, LINE_YEARS, LINKS, TABLES
 from sunset.functions.dates import ts
 from sunset.operators import graph
 from sunset.operators.eligibility import not_in_fail_safe, older_than
-from sunset.plans.cascade import cascade
+from sunset.plans.cascade import cascade, deletion_stages
 from sunset.plans.engine import Plan, PurgeRun
 from sunset.sources.links import Link
 from sunset.sources.tables import TableSet
@@ -95,7 +95,10 @@ FULL_ACCOUNT_LINKS = ACCOUNT_LINKS + (
     Link("sm_bill_note", "sm_bill_id", "sm_bill", "sm_bill_id"),
     Link("email_attachment", "email_id", "email", "email_id"),
 )
-FULL_ACCOUNT_ORDER = ("email_attachment", "tender_detail", "tender", "sm_bill_note") + DELETE_ORDER
+FULL_ACCOUNT_ORDER = deletion_stages(
+    LINKS + FULL_ACCOUNT_LINKS[len(ACCOUNT_LINKS):],
+    TABLES + ("tender", "tender_detail", "sm_bill_note", "email_attachment"),
+)
 EXTRA_KEYS = {"tender": "tender_id", "tender_detail": "tender_detail_id", "sm_bill_note": "sm_bill_note_id",
               "email_attachment": "email_attachment_id"}
 
@@ -127,7 +130,7 @@ def full_account_cascade(spark: SparkSession, core: TableSet, side: Mapping[str,
     run = PurgeRun(spark, "full_account_cascade", tables, FULL_ACCOUNT_ORDER, max_pct=50.0)
     roots = {"contact": account_keys(core, as_of).select("contact_id")}
     plan = cascade(tables, keys, roots, FULL_ACCOUNT_LINKS, run.freezer("accounts"))
-    names = [t for t in FULL_ACCOUNT_ORDER if t in plan.tables]
+    names = [t for stage in FULL_ACCOUNT_ORDER for t in stage if t in plan.tables]
     return _run(spark, "full_account_cascade", tables, plan, FULL_ACCOUNT_ORDER, names, run=run)
 
 

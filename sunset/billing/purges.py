@@ -39,9 +39,11 @@ from sunset.billing.schema import (
     CONTACT_YEARS,
     KEY,
     LINE_YEARS,
+    LINKS,
     MAX_DELETE_PCT,
     READING_YEARS,
     RETIRED_PREFIX,
+    TABLES,
     TENANT_CONTACT,
     VALID_FROM,
 )
@@ -51,24 +53,11 @@ from sunset.functions.numbers import pct
 from sunset.functions.text import name_starts_with
 from sunset.operators import cutoffs
 from sunset.operators.eligibility import Guard, without_guards
-from sunset.plans.cascade import Freezer, cascade
+from sunset.plans.cascade import Freezer, cascade, deletion_stages
 from sunset.plans.engine import Plan, PurgeRun, cap_check, plan_counts
 from sunset.sources.links import Link
 from sunset.sources.tables import TableSet
 
-# Children before parents: the order in which tables are rewritten.
-DELETE_ORDER = (
-    "reading",
-    "subscription_invoice_detail",
-    "invoice_detail",
-    "sm_bill",
-    "note",
-    "email",
-    "journal_entry",
-    "invoice",
-    "tenant",
-    "contact",
-)
 READING_TABLES = ("reading", "sm_usage")
 
 # What a retired community takes with it: rows it owns as a community (type 49).
@@ -92,6 +81,9 @@ ACCOUNT_LINKS = (
     Link("subscription_invoice_detail", "invoice_detail_id", "invoice_detail", "invoice_detail_id"),
 )
 COMMUNITY_TABLES = ("contact", "tenant", "note", "email")
+
+# Children-first stages in which tables are rewritten, from the declared links.
+DELETE_ORDER = deletion_stages(LINKS, TABLES)
 ACCOUNT_TABLES = ("contact", "tenant", "invoice", "journal_entry", "note", "email", "invoice_detail", "sm_bill",
                   "subscription_invoice_detail")
 ALL_TABLES = ("reading", "sm_usage", "contact", "tenant", "invoice", "journal_entry", "note", "email",

@@ -57,67 +57,59 @@ def mutual_references(links: DataFrame) -> DataFrame:
     return e.join(back, (e["table_a"] == back["__a"]) & (e["table_b"] == back["__b"]), "left_semi")
 
 
-def deletion_levels(nodes: DataFrame, links: DataFrame, name: str = "table_name",
-                    checkpoint_every: int = 8) -> DataFrame:
+def deletion_levels(nodes: DataFrame, links: DataFrame, name: str = "table_name") -> DataFrame:
     """Children-first deletion order by repeated removal of unreferenced nodes.
 
     Level 1 holds the nodes no remaining node references; they are removed
     and the step repeats.  Nodes never removed lie on or behind a cycle
     (a self-link included) and get level NULL with ``in_cycle`` true.
     Each round is an anti join; the loop stops when a round removes nothing.
+    The remaining nodes and the levels found so far are checkpointed every
+    round, so each round plans one step, not the whole history.
     """
-    edges = links.select(F.col("child").alias("__c"), F.col("parent").alias("__p")).distinct()
-    remaining = nodes.select(F.col(name).alias("__n")).distinct()
-    assigned = None
+    spark = nodes.sparkSession
+    work_root(spark)
+    edges = links.select(F.col("child").alias("__c"), F.col("parent").alias("__p")).distinct().checkpoint()
+    remaining = nodes.select(F.col(name).alias("__n")).distinct().checkpoint()
+    assigned = spark.createDataFrame([], "__n string, level int")
     level = 0
     while True:
         level += 1
         live = edges.join(remaining.select(F.col("__n").alias("__c")), "__c", "left_semi")
         referenced = live.select(F.col("__p").alias("__n")).distinct()
-        free = remaining.join(referenced, "__n", "left_anti").withColumn("level", F.lit(level))
-        if level % checkpoint_every == 0:
-            work_root(free.sparkSession)
-            free = free.checkpoint()
+        free = remaining.join(referenced, "__n", "left_anti").withColumn("level", F.lit(level)).checkpoint()
         if free.isEmpty():
             break
-        assigned = free if assigned is None else assigned.unionByName(free)
-        remaining = remaining.join(free.select("__n"), "__n", "left_anti")
-        if level % checkpoint_every == 0:
-            remaining = remaining.checkpoint()
-            assigned = assigned.checkpoint()
+        assigned = assigned.unionByName(free).checkpoint()
+        remaining = remaining.join(free.select("__n"), "__n", "left_anti").checkpoint()
     out = nodes.select(F.col(name))
-    if assigned is None:
-        return out.select(name, F.lit(None).cast("int").alias("level"), F.lit(True).alias("in_cycle"))
     out = out.join(assigned, out[name] == assigned["__n"], "left")
     return out.select(name, F.col("level").cast("int"), F.col("level").isNull().alias("in_cycle"))
 
 
 def descendants(edges: DataFrame, roots: DataFrame, node: str = "id", parent: str = "parent_id",
-                max_depth: int = 64, checkpoint_every: int = 4) -> DataFrame:
-    """All nodes at or below ``roots`` in a parent-pointer hierarchy, with their root.
+                max_depth: int = 64) -> DataFrame:
+    """All nodes at or below ``roots`` in a parent-pointer hierarchy, with their root and depth.
 
     ``edges`` has one row per node with its parent; ``roots`` has a column
     ``node``.  Each round joins the frontier to its children, so the work is
     proportional to the tree sizes.  The loop ends when a round adds nothing
-    or at ``max_depth``, which also stops a cycle from running forever.
+    or at ``max_depth``, which also stops a cycle from running forever.  The
+    frontier and the result are checkpointed every round, so the plan of
+    each round is one join deep.
     """
+    spark = edges.sparkSession
+    work_root(spark)
     e = edges.select(F.col(node).alias("__child"), F.col(parent).alias("__parent")).where(
         F.col("__parent").isNotNull()
-    )
-    frontier = roots.select(F.col(node).alias("node"), F.col(node).alias("root")).distinct()
+    ).checkpoint()
+    frontier = roots.select(F.col(node).alias("node"), F.col(node).alias("root")).distinct().checkpoint()
     found = frontier.withColumn("depth", F.lit(0))
     for depth in range(1, max_depth + 1):
-        step = frontier.join(e, frontier["node"] == e["__parent"]).select(
-            F.col("__child").alias("node"), "root"
-        )
-        step = step.join(found.select("node", "root"), ["node", "root"], "left_anti").distinct()
-        if depth % checkpoint_every == 0:
-            work_root(step.sparkSession)
-            step = step.checkpoint()
+        step = frontier.join(e, frontier["node"] == e["__parent"]).select(F.col("__child").alias("node"), "root")
+        step = step.join(found.select("node", "root"), ["node", "root"], "left_anti").distinct().checkpoint()
         if step.isEmpty():
             break
-        found = found.unionByName(step.withColumn("depth", F.lit(depth)))
+        found = found.unionByName(step.withColumn("depth", F.lit(depth))).checkpoint()
         frontier = step
-        if depth % checkpoint_every == 0:
-            found = found.checkpoint()
     return found

@@ -57,6 +57,26 @@ def walk_order(links: Sequence[Link], roots: Sequence[str]) -> list[Link]:
     return ordered
 
 
+def deletion_stages(links: Sequence[Link], tables: Sequence[str]) -> list[list[str]]:
+    """Children-first stages of ``tables``: a table comes after every table that references it.
+
+    Computed from the declared link list (a few names, on the driver).
+    Tables within one stage do not reference each other and can be
+    rewritten concurrently.  A cycle is an error.
+    """
+    remaining = list(dict.fromkeys(tables))
+    edges = {(l.child, l.parent) for l in links}
+    stages: list[list[str]] = []
+    while remaining:
+        live = {p for c, p in edges if c in remaining}
+        stage = [t for t in remaining if t not in live]
+        if not stage:
+            raise CascadeCycle("tables reference each other in a cycle: " + ", ".join(remaining))
+        stages.append(stage)
+        remaining = [t for t in remaining if t not in stage]
+    return stages
+
+
 def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Mapping[str, DataFrame],
             links: Sequence[Link], freeze: Freezer | None = None) -> Plan:
     """A plan deleting ``roots`` and every row reachable from them along ``links``.
@@ -80,7 +100,7 @@ def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Map
             return
         for table, tp in list(plan.tables.items()):
             if table not in frozen and all(l.child != table for l in pending):
-                plan.tables[table] = TablePlan(table, tp.key, freeze(table, tp.key, tp.keys))
+                plan.tables[table] = TablePlan(table, tp.key, freeze(table, tp.key, tp.keys), frozen=True)
                 frozen.add(table)
 
     settle(order)

@@ -23,7 +23,9 @@ executor recomputes from the frozen keys, not from the eligibility logic.
 
 from __future__ import annotations
 
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -47,6 +49,7 @@ class TablePlan:
     table: str
     key: str
     keys: DataFrame
+    frozen: bool = False
 
 
 @dataclass
@@ -130,12 +133,19 @@ class VerificationFailed(RuntimeError):
 class PurgeRun:
     """One resumable run of a purge plan in its own folder."""
 
-    def __init__(self, spark: SparkSession, job: str, tables: Mapping[str, DataFrame], order: Sequence[str],
-                 run_id: str | None = None, max_pct: float | None = 50.0):
+    def __init__(self, spark: SparkSession, job: str, tables: Mapping[str, DataFrame],
+                 order: Sequence[str] | Sequence[Sequence[str]], run_id: str | None = None,
+                 max_pct: float | None = 50.0, parallel: int = 4):
+        """``order`` lists tables children first, or gives children-first stages of tables
+        that do not reference each other; tables of one stage are rewritten concurrently."""
         self.spark = spark
         self.job = job
         self.tables = tables
-        self.order = list(order)
+        self.stages = [[t] if isinstance(t, str) else list(t) for t in order]
+        self.order = [t for stage in self.stages for t in stage]
+        self.parallel = parallel
+        self._log_lock = threading.Lock()
+        self._halves: dict[str, tuple[int, int]] = {}
         self.run_id, self.folder = new_run_dir(spark, job, run_id)
         self.max_pct = max_pct
 
@@ -148,7 +158,9 @@ class PurgeRun:
 
     def _read_half(self, kind: str, table: str) -> DataFrame:
         path = self.path(kind, table)
-        if self._exists(path):
+        known = self._halves.get(table)
+        present = (known[0 if kind == "archive" else 1] > 0) if known is not None else self._exists(path)
+        if present:
             return self.spark.read.parquet(path)
         return self.spark.createDataFrame([], self.tables[table].schema)
 
@@ -173,11 +185,13 @@ class PurgeRun:
         """Write every table's keys once (reusing them on restart) and return the frozen plan."""
         frozen = Plan()
         for tp in plan.ordered(self.order):
+            if tp.frozen:
+                frozen.tables[tp.table] = tp
+                continue
             target = self.path("plan", tp.table)
             if not self._exists(target):
                 tp.keys.select(tp.key).distinct().write.mode("overwrite").parquet(target)
-        for tp in plan.ordered(self.order):
-            frozen.tables[tp.table] = TablePlan(tp.table, tp.key, self.spark.read.parquet(self.path("plan", tp.table)))
+            frozen.tables[tp.table] = TablePlan(tp.table, tp.key, self.spark.read.parquet(target), frozen=True)
         return frozen
 
     def log(self) -> DataFrame:
@@ -189,25 +203,52 @@ class PurgeRun:
     def written_tables(self) -> set[str]:
         return {r.table_name for r in self.log().select("table_name").distinct().collect()}
 
-    def apply(self, frozen: Plan, range_logs: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """Archive, write survivors and log each planned table, skipping tables already logged."""
+    def apply(self, frozen: Plan, range_logs: Mapping[str, DataFrame] | None = None,
+              expected: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
+        """Archive, write survivors and log each planned table, skipping tables already logged.
+
+        ``expected`` gives each table's (rows before, rows to delete) as
+        counted on the input; without it the written halves are counted.
+        """
         done = self.written_tables()
-        for tp in frozen.ordered(self.order):
-            if tp.table in done:
-                continue
+
+        def one(tp: TablePlan) -> None:
             started = time.perf_counter()
             df = self.tables[tp.table]
             split = f"{self.folder}/split/{tp.table}"
             flag_deleted(df, tp).write.mode("overwrite").partitionBy("deleted").parquet(split)
-            halves = {str(r.deleted).lower(): r["count"]
-                      for r in self.spark.read.parquet(split).groupBy("deleted").count().collect()}
-            archived, kept = halves.get("true", 0), halves.get("false", 0)
+            if expected is not None and tp.table in expected:
+                before, archived = expected[tp.table]
+                kept = before - archived
+            else:
+                halves = {str(r.deleted).lower(): r["count"]
+                          for r in self.spark.read.parquet(split).groupBy("deleted").count().collect()}
+                archived, kept = halves.get("true", 0), halves.get("false", 0)
             elapsed = int((time.perf_counter() - started) * 1000)
+            self._halves[tp.table] = (archived, kept)
             self._append_log(tp, archived, kept, elapsed, (range_logs or {}).get(tp.table))
+
+        # Stage by stage, children first; the tables of one stage do not
+        # reference each other, so their rewrites run as concurrent Spark jobs.
+        for stage in self.stages:
+            todo = [frozen.tables[t] for t in stage if t in frozen.tables and t not in done]
+            if len(todo) <= 1 or self.parallel <= 1:
+                for tp in todo:
+                    one(tp)
+                continue
+            with ThreadPoolExecutor(max_workers=min(self.parallel, len(todo))) as pool:
+                for f in [pool.submit(one, tp) for tp in todo]:
+                    f.result()
         return self.log()
 
     def _append_log(self, tp: TablePlan, archived: int, kept: int, elapsed_ms: int,
                     ranges: DataFrame | None) -> None:
+        # Appends into one folder share the committer's temporary area, so they never overlap.
+        with self._log_lock:
+            self._append_log_rows(tp, archived, kept, elapsed_ms, ranges)
+
+    def _append_log_rows(self, tp: TablePlan, archived: int, kept: int, elapsed_ms: int,
+                         ranges: DataFrame | None) -> None:
         now = datetime.now().replace(microsecond=0)
         if ranges is None:
             rows = self.spark.createDataFrame(
@@ -233,20 +274,29 @@ class PurgeRun:
     def archive(self, table: str) -> DataFrame:
         return self._read_half("archive", table)
 
-    def verify(self, frozen: Plan) -> DataFrame:
-        """Per table: planned keys still present, kept rows before and after, and ``passed``."""
+    def verify(self, frozen: Plan, expected: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
+        """Per table: planned keys still present, kept rows before and after, and ``passed``.
+
+        Each table's survivors are read once: planned keys are flagged in the
+        same pass that counts the rows.  Kept rows before come from
+        ``expected`` (counted on the input) or, without it, from the input.
+        """
         result = None
         written = self.written_tables()
         for tp in frozen.ordered(self.order):
-            before = self.tables[tp.table]
             after = self.survivors(tp.table, written)
-            remaining = deleted_rows(after, tp).agg(F.count(F.lit(1)).alias("planned_remaining"))
-            kept_before = surviving_rows(before, tp).agg(F.count(F.lit(1)).alias("kept_before"))
-            kept_after = after.agg(F.count(F.lit(1)).alias("kept_after"))
-            row = remaining.crossJoin(kept_before).crossJoin(kept_after).select(
-                F.lit(tp.table).alias("table_name"),
-                F.col("planned_remaining").cast("long"), F.col("kept_before").cast("long"),
-                F.col("kept_after").cast("long"),
+            flagged = flag_deleted(after, tp).agg(
+                F.count_if(F.col("deleted")).alias("planned_remaining"),
+                F.count(F.lit(1)).alias("kept_after"),
+            )
+            if expected is not None and tp.table in expected:
+                before, deleted = expected[tp.table]
+                kept_before = F.lit(before - deleted)
+            else:
+                kept_before = F.lit(surviving_rows(self.tables[tp.table], tp).count())
+            row = flagged.select(
+                F.lit(tp.table).alias("table_name"), F.col("planned_remaining").cast("long"),
+                kept_before.cast("long").alias("kept_before"), F.col("kept_after").cast("long"),
             )
             result = row if result is None else result.unionByName(row)
         if result is None:
@@ -285,8 +335,9 @@ class PurgeRun:
         counts = self._settle(plan_counts(self.tables, frozen, names))
         if self._refused(counts):
             return counts, True
-        self.apply(frozen, range_logs)
-        self.publish(self.verify(frozen))
+        expected = {r.table_name: (r.rows_before, r.rows_deleted) for r in counts.collect()}
+        self.apply(frozen, range_logs, expected)
+        self.publish(self.verify(frozen, expected))
         after = self.log().groupBy("table_name").agg(
             F.max("rows_before").alias("rows_before"), F.sum("records_deleted").alias("rows_deleted"),
             F.max("rows_after").alias("rows_after"),

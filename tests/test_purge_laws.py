@@ -81,7 +81,7 @@ def test_restart_skips_tables_already_written(spark):
     frozen = first.freeze(plan)
     # Write only the first two tables, as if the run stopped there.
     partial = type(frozen)({k: v for k, v in list(frozen.tables.items()) if k in
-                            [tp.table for tp in frozen.ordered(purges.DELETE_ORDER)][:2]})
+                            [tp.table for tp in frozen.ordered(first.order)][:2]})
     first.apply(partial)
     written = first.written_tables()
     assert len(written) == 2
