@@ -15,6 +15,7 @@ the join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -190,12 +191,18 @@ def closed_communities(spark: SparkSession, base: str, as_of: datetime = AS_OF)
     )
 
 
-def deletable_community_set(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
-    """Closed communities that no open or recently ended tenancy in them protects."""
+def deletable_community_set(t: TableSet, as_of: datetime = AS_OF, extra_guards: Sequence[Guard] = ()) -> DataFrame:
+    """Closed communities that no open or recently ended tenancy in them protects.
+
+    ``extra_guards`` adds the full policy's other protections where their
+    tables exist, such as a recent batch (through contact_batch) or a legal
+    hold on the community's unit; all guards meet the candidates in one
+    anti join.
+    """
     lim = limit(CONTACT_YEARS, as_of)
     to = F.col("to_date")
     guard = Guard(t["tenant"], "object_id", (F.col("object_type_id") == COMMUNITY) & (to.isNull() | (to >= ts(lim))))
-    return without_guards(closed_community_set(t["contact"], as_of), "contact_id", [guard])
+    return without_guards(closed_community_set(t["contact"], as_of), "contact_id", [guard, *extra_guards])
 
 
 def deletable_communities(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -118,3 +118,36 @@ def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Map
         plan.add(link.child, keys[link.child], hit.select(keys[link.child]))
     settle([])
     return plan
+
+
+def type_id_named(objects: DataFrame, name: str, name_col: str = "object_name",
+                  id_col: str = "object_type_id") -> int:
+    """The owner type code registered under ``name`` in a type table; an unknown name is an error.
+
+    Looking a type up by a name that does not exist must never turn into
+    "delete nothing" silently, nor into a guess.
+    """
+    rows = objects.where(F.col(name_col) == name).select(id_col).distinct().limit(2).collect()
+    if len(rows) != 1:
+        raise KeyError(f"{name!r} names {'no' if not rows else 'more than one'} type in {name_col}")
+    return int(rows[0][0])
+
+
+def by_owner_type(tables: Mapping[str, DataFrame], keys: Mapping[str, str], owners: DataFrame,
+                  children: Mapping[str, Sequence[int] | None], owner_key: str = "contact_id",
+                  owner_type: str = "object_type_id") -> Plan:
+    """Rows owned by ``owners`` under each owner's *own* type, per child table.
+
+    A child row goes when its ``(object_type_id, object_id)`` equals an
+    owner's ``(owner_type, owner_key)``; ``children`` limits each table to
+    some owner types (``None`` allows all).  IDs collide across types, so
+    the match is always on both columns, one semi join per table.
+    """
+    pairs = owners.select(F.col(owner_type).alias("__t"), F.col(owner_key).alias("__o")).distinct()
+    plan = Plan()
+    for name, allowed in children.items():
+        df = tables[name]
+        p = pairs if allowed is None else pairs.where(F.col("__t").isin(list(allowed)))
+        hit = df.join(p, (df["object_type_id"] == p["__t"]) & (df["object_id"] == p["__o"]), "left_semi")
+        plan.add(name, keys[name], hit.select(keys[name]))
+    return plan
