@@ -6,9 +6,9 @@ the plans cheap and exact at any size:
 * Guards are reduced to distinct keys before they meet the candidates, so
   the shuffle moves one row per protecting key, not one per protecting row,
   and several guards become one union and one anti join.
-* NULL join keys never match.  ``unmatched`` sends rows with a NULL key
-  straight to the output instead of through the join, so a column that is
-  NULL in a third of the rows cannot pile those rows onto one task.
+* NULL join keys never match.  ``unmatched`` replaces a NULL key by a hash
+  of its row and excludes it from matching, so a column that is NULL in a
+  third of the rows cannot pile those rows onto one task.
 """
 
 from __future__ import annotations
@@ -77,16 +77,30 @@ def unmatched(df: DataFrame, other: DataFrame, on: str | Sequence[tuple[str, str
 
     ``on`` is a column name shared by both sides, or ``[(left_col, right_col), ...]``;
     a row is dropped when any one pair matches.  Equality is exact and NULL
-    matches nothing, so rows whose key is NULL are kept without entering the
-    join.  The right side is reduced to distinct non-NULL values first.
+    matches nothing, so rows whose key is NULL are kept.  The right side is
+    reduced to distinct non-NULL values first.
+
+    NULL keys would all hash to one shuffle partition, so a column that is
+    NULL in a third of the rows would pile that third onto one task.  Each
+    NULL is therefore replaced by a hash of its whole row and the join key
+    carries a "was NULL" flag that the right side never has: those rows
+    spread over all partitions, can never match, and the input is read once.
     """
     pairs = [(on, on)] if isinstance(on, str) else list(on)
     result = df
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     for left_col, right_col in pairs:
-        values = other.select(F.col(right_col).alias("__match")).where(F.col("__match").isNotNull()).distinct()
-        keyed = result.where(F.col(left_col).isNotNull())
-        kept = keyed.join(values, keyed[left_col] == values["__match"], "left_anti")
-        result = result.where(F.col(left_col).isNull()).unionByName(kept)
+        key_type = df.schema[left_col].dataType
+        values = (
+            other.select(F.col(right_col).alias("__match")).where(F.col("__match").isNotNull()).distinct()
+            .withColumn("__null", F.lit(False))
+        )
+        spread = F.coalesce(F.col(left_col), row_hash.cast(key_type))
+        keyed = result.withColumn("__key", spread).withColumn("__isnull", F.col(left_col).isNull())
+        kept = keyed.join(
+            values, (keyed["__key"] == values["__match"]) & (keyed["__isnull"] == values["__null"]), "left_anti"
+        )
+        result = kept.drop("__key", "__isnull")
     return result
 
 
