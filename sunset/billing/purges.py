@@ -285,17 +285,47 @@ def retention_dry_run(spark: SparkSession, base: str, as_of: datetime = AS_OF) -
 
 def cleanup_run(spark: SparkSession, base: str, only: str = "all", as_of: datetime = AS_OF,
                 run_id: str | None = None, max_pct: float = MAX_DELETE_PCT) -> DataFrame:
-    """Readings, then communities, then accounts as one capped, resumable run."""
+    """Readings, then communities, then accounts as one capped, resumable run.
+
+    All rules are judged on the unchanged input and their keys frozen first.
+    The cap is checked on the merged plan before any write.  Then each phase
+    applies its frozen keys to the tables as the previous phase left them,
+    children first, with its own log, so a restart resumes inside the phase
+    where it stopped.  A row chosen by two rules is gone when the second
+    phase looks for it, so it is deleted and counted once.
+    """
     t = billing_tables(spark, base)
     run = PurgeRun(spark, "cleanup", t, DELETE_ORDER, run_id, max_pct=max_pct)
-    plan = combined_plan(t, only, as_of, run)
-    ranges = None
-    if "reading" in plan.tables:
-        frozen = run.freeze(plan)
-        _, r = _reading_ranges(spark, t, frozen.tables["reading"].keys, as_of)
-        plan, ranges = frozen, {"reading": r}
-    counts, refused = run.execute(plan, ALL_TABLES, True, ranges)
-    return counts.select("table_name", "rows_deleted", F.lit(refused).alias("refused"))
+    rules = {"readings": reading_plan, "communities": community_plan, "accounts": account_plan}
+    if only != "all" and only not in rules:
+        raise ValueError(f"unknown target {only!r}; expected all, readings, communities or accounts")
+    plans: dict[str, Plan] = {}
+    for name, rule in rules.items():
+        if only in ("all", name):
+            plan = rule(t, as_of) if rule is reading_plan else rule(t, as_of, run.freezer(name))
+            plans[name] = run.freeze(plan) if rule is reading_plan else plan
+    merged = Plan()
+    for plan in plans.values():
+        merged = merged.merge(plan)
+    planned = run.settle(plan_counts(t, merged, ALL_TABLES))
+    if run.refused(planned):
+        return planned.select("table_name", "rows_deleted", F.lit(True).alias("refused"))
+    current: dict[str, DataFrame] = {name: t[name] for name in ALL_TABLES}
+    deleted = {name: 0 for name in ALL_TABLES}
+    for name, plan in plans.items():
+        phase = PurgeRun(spark, "cleanup", current, DELETE_ORDER, f"{run.run_id}/{name}", max_pct=None)
+        ranges = None
+        if "reading" in plan.tables:
+            _, r = _reading_ranges(spark, t, plan.tables["reading"].keys, as_of)
+            ranges = {"reading": r}
+        touched = [tbl for stage in DELETE_ORDER for tbl in stage if tbl in plan.tables]
+        counts, _ = phase.execute(plan, touched, True, ranges)
+        for row in counts.collect():
+            deleted[row.table_name] += row.rows_deleted
+        written = phase.written_tables()
+        current.update({tbl: phase.survivors(tbl, written) for tbl in touched})
+    return spark.createDataFrame([(name, deleted[name], False) for name in ALL_TABLES],
+                                 "table_name string, rows_deleted long, refused boolean")
 
 
 def deletion_threshold_check(spark: SparkSession, base: str, as_of: datetime = AS_OF,

@@ -329,11 +329,11 @@ class PurgeRun:
         lazy plan, exactly as a real run would count them.
         """
         if not execute:
-            counts = self._settle(plan_counts(self.tables, plan, names))
-            return counts, self._refused(counts)
+            counts = self.settle(plan_counts(self.tables, plan, names))
+            return counts, self.refused(counts)
         frozen = self.freeze(plan)
-        counts = self._settle(plan_counts(self.tables, frozen, names))
-        if self._refused(counts):
+        counts = self.settle(plan_counts(self.tables, frozen, names))
+        if self.refused(counts):
             return counts, True
         expected = {r.table_name: (r.rows_before, r.rows_deleted) for r in counts.collect()}
         self.apply(frozen, range_logs, expected)
@@ -347,13 +347,13 @@ class PurgeRun:
             "table_name", F.col("rows_before").cast("long"), F.col("rows_deleted").cast("long"),
             F.col("rows_after").cast("long"),
         ).unionByName(untouched)
-        return self._settle(result), False
+        return self.settle(result), False
 
-    def _settle(self, counts: DataFrame) -> DataFrame:
+    def settle(self, counts: DataFrame) -> DataFrame:
         """Compute the per-table counts once (one small row per table) so later uses do not rescan."""
         return self.spark.createDataFrame(counts.collect(), COUNTS_DDL)
 
-    def _refused(self, counts: DataFrame) -> bool:
+    def refused(self, counts: DataFrame) -> bool:
         if self.max_pct is None:
             return False
         return not cap_check(counts, self.max_pct).select("allowed").first()[0]

@@ -167,3 +167,13 @@ def test_guards_protect_accounts_and_communities(spark, scratch):
     assert planned["contact"] == {1, 10, 11}
     assert planned["note"] == {301, 302}
     assert planned["invoice"] == {201}
+
+
+def test_cleanup_restart_resumes_without_rewriting(spark):
+    first = {r.table_name: r.rows_deleted for r in purges.cleanup_run(spark, BASE, run_id="again").collect()}
+    log = PurgeRun(spark, "cleanup", billing_tables(spark, BASE), purges.DELETE_ORDER, "again/accounts").log()
+    stamps = {r.table_name: r.deleted_at for r in log.collect()}
+    second = {r.table_name: r.rows_deleted for r in purges.cleanup_run(spark, BASE, run_id="again").collect()}
+    assert first == second
+    log = PurgeRun(spark, "cleanup", billing_tables(spark, BASE), purges.DELETE_ORDER, "again/accounts").log()
+    assert {r.table_name: r.deleted_at for r in log.collect()} == stamps
