@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from sunset.functions.dates import ts
 from sunset.operators.eligibility import unmatched
+from sunset.sources.workdir import work_root
 
 OUTPUT_COLUMNS = ["reading_id", "guid", "date_imported", "logical_unit_id"]
 
@@ -34,7 +35,10 @@ def start_expiry_stream(spark: SparkSession, source_dir: str, schema: StructType
                         limit: datetime, output: str, checkpoint: str, files_per_batch: int = 1,
                         file_glob: str = "*.parquet", available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the files present are consumed."""
-    billed = usage.select("guid").where(F.col("guid").isNotNull()).distinct()
+    # The usage set is static for the run: reduce it to distinct guids once and
+    # checkpoint it, so micro-batches read that small set instead of rescanning usage.
+    work_root(spark)
+    billed = usage.select("guid").where(F.col("guid").isNotNull()).distinct().checkpoint()
     readings = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
