@@ -32,12 +32,11 @@ from sunset.billing.schema import (
     RETIRED_PREFIX,
     TENANT_CONTACT,
 )
-from sunset.functions.dates import ZERO_DATE, days_until, is_zero_date, ts
+from sunset.functions.dates import days_until, is_zero_date, ts
 from sunset.functions.numbers import pct
-from sunset.functions.rows import labelled_rows
 from sunset.functions.text import name_starts_with
 from sunset.operators import cutoffs
-from sunset.operators.eligibility import Guard, guard_keys, owner_guard, with_guards, without_guards
+from sunset.operators.eligibility import Guard, owner_guard, with_guards, without_guards
 from sunset.sources.tables import TableSet
 
 KNOWN_TYPES = [t for t, _ in CONTACT_TYPES]

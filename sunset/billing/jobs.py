@@ -33,9 +33,6 @@ from sunset.operators import cutoffs
 from sunset.operators.eligibility import matched
 from sunset.sources.workdir import new_run_dir
 
-CANDIDATE_DDL = "kind string, id long, evidence_date timestamp_ntz, name string, logical_unit_id long, reason string"
-
-
 # ---------------------------------------------------------------- staging
 
 def _latest_owned(df: DataFrame, owner_type: int | None, key: str, date: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sunset.billing.common import billing_tables, limit
 from sunset.billing.schema import AS_OF, LINE_YEARS, VALID_FROM, VALID_UNTIL
-from sunset.functions.dates import ZERO_DATE, first_date, is_zero_date, ts, years_before
+from sunset.functions.dates import first_date, is_zero_date, ts, years_before
 from sunset.functions.numbers import pct, thousands
 from sunset.functions.rows import labelled_rows
 from sunset.operators import profiling
