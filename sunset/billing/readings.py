@@ -266,9 +266,14 @@ def reading_expiry_stream(spark: SparkSession, base: str, as_of: datetime = AS_O
 
     t = billing_tables(spark, base)
     _, folder = new_run_dir(spark, "reading_expiry_stream", run_id)
+    # The table is either one file beside the other tables or a folder of part files.
+    path = f"{base.rstrip('/')}/reading.parquet"
+    files = t["reading"].inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/reading.parquet")
+    source, glob = (base, "reading.parquet") if single else (path, "*.parquet")
     query = start_expiry_stream(
-        spark, base, DECLARED["reading"], t["sm_usage"], limit(READING_YEARS, as_of),
-        f"{folder}/expired", f"{folder}/checkpoint", file_glob="reading.parquet",
+        spark, source, DECLARED["reading"], t["sm_usage"], limit(READING_YEARS, as_of),
+        f"{folder}/expired", f"{folder}/checkpoint", file_glob=glob,
     )
     query.awaitTermination()
     return read_expired(spark, f"{folder}/expired")

@@ -48,3 +48,14 @@ def test_stream_restarts_without_loss_or_repeats(spark, base, scratch):
     got = read_expired(spark, out)
     assert got.count() == got.select("reading_id").distinct().count()
     assert _rows(got) == _rows(unbilled_readings(spark, base))
+
+
+def test_registered_stream_reads_a_folder_of_part_files(spark, base, scratch):
+    from sunset.billing.readings import reading_expiry_stream
+    from sunset.billing.schema import TABLES
+
+    folder = os.path.join(scratch, "parts")
+    for t in TABLES:
+        spark.read.parquet(f"{base}/{t}.parquet").repartition(3).write.parquet(f"{folder}/{t}.parquet")
+    assert _rows(reading_expiry_stream(spark, folder)) == _rows(unbilled_readings(spark, base))
+    assert _rows(reading_expiry_stream(spark, base)) == _rows(unbilled_readings(spark, base))
