@@ -17,6 +17,7 @@ the data.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def deletion_stages(links: Sequence[Link], tables: Sequence[str]) -> list[list[s
 
 
 def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Mapping[str, DataFrame],
-            links: Sequence[Link], freeze: Freezer | None = None) -> Plan:
+            links: Sequence[Link], freeze: Freezer | None = None, parallel: int = 4) -> Plan:
     """A plan deleting ``roots`` and every row reachable from them along ``links``.
 
     ``keys`` names each table's key column; ``roots`` maps a root table to a
@@ -87,36 +88,50 @@ def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Map
     With ``freeze``, each table's keys are written as soon as they are
     complete (parents first) and children are derived from the written
     parent keys, so the eligibility behind the roots is computed once, not
-    once per descendant table.
+    once per descendant table.  Tables that become complete together are
+    written as concurrent Spark jobs.
     """
     plan = Plan()
     for table, df in roots.items():
         plan.add(table, keys[table], df.select(keys[table]))
-    order = walk_order(links, list(roots))
+    pending = walk_order(links, list(roots))
     frozen: set[str] = set()
 
-    def settle(pending: list[Link]) -> None:
+    def settle() -> None:
         if freeze is None:
             return
-        for table, tp in list(plan.tables.items()):
-            if table not in frozen and all(l.child != table for l in pending):
-                plan.tables[table] = TablePlan(table, tp.key, freeze(table, tp.key, tp.keys), frozen=True)
-                frozen.add(table)
-
-    settle(order)
-    for i, link in enumerate(order):
-        settle(order[i:])
-        if link.parent not in plan.tables:
-            continue
-        parent_keys = plan.tables[link.parent].keys.select(
-            F.col(keys[link.parent]).alias("__parent_key")
-        ).distinct()
-        child = tables[link.child]
-        if link.type_id is not None:
-            child = child.where(F.col(link.type_col or "object_type_id") == link.type_id)
-        hit = child.join(parent_keys, child[link.child_col] == parent_keys["__parent_key"], "left_semi")
-        plan.add(link.child, keys[link.child], hit.select(keys[link.child]))
-    settle([])
+        ready = [t for t in plan.tables if t not in frozen and all(l.child != t for l in pending)]
+
+        def one(table: str) -> TablePlan:
+            tp = plan.tables[table]
+            return TablePlan(table, tp.key, freeze(table, tp.key, tp.keys), frozen=True)
+
+        if len(ready) > 1 and parallel > 1:
+            with ThreadPoolExecutor(max_workers=min(parallel, len(ready))) as pool:
+                done = list(pool.map(one, ready))
+        else:
+            done = [one(t) for t in ready]
+        for tp in done:
+            plan.tables[tp.table] = tp
+            frozen.add(tp.table)
+
+    settle()
+    while pending:
+        # Links whose parent table is complete (no pending link adds to it) can all be followed now.
+        step = [l for l in pending if all(p.child != l.parent for p in pending)]
+        for link in step:
+            pending.remove(link)
+            if link.parent not in plan.tables:
+                continue
+            parent_keys = plan.tables[link.parent].keys.select(
+                F.col(keys[link.parent]).alias("__parent_key")
+            ).distinct()
+            child = tables[link.child]
+            if link.type_id is not None:
+                child = child.where(F.col(link.type_col or "object_type_id") == link.type_id)
+            hit = child.join(parent_keys, child[link.child_col] == parent_keys["__parent_key"], "left_semi")
+            plan.add(link.child, keys[link.child], hit.select(keys[link.child]))
+        settle()
     return plan
 
 
