@@ -307,8 +307,8 @@ class PurgeRun:
             "passed", (F.col("planned_remaining") == 0) & (F.col("kept_before") == F.col("kept_after"))
         )
 
-    def publish(self, verification: DataFrame) -> None:
-        """Record the survivor locations once verification has passed."""
+    def publish(self, verification: DataFrame) -> list:
+        """Record the survivor locations once verification has passed; returns the verification rows."""
         rows = verification.collect()
         failed = [r.table_name for r in rows if not r.passed]
         if failed:
@@ -319,6 +319,7 @@ class PurgeRun:
             "table_name string, location string",
         )
         manifest.write.mode("overwrite").parquet(self.path("published"))
+        return rows
 
     # ---------------------------------------------------------- whole run
     def execute(self, plan: Plan, names: Sequence[str], execute: bool = True,
@@ -335,19 +336,19 @@ class PurgeRun:
         counts = self.settle(plan_counts(self.tables, frozen, names))
         if self.refused(counts):
             return counts, True
-        expected = {r.table_name: (r.rows_before, r.rows_deleted) for r in counts.collect()}
+        planned = counts.collect()
+        expected = {r.table_name: (r.rows_before, r.rows_deleted) for r in planned}
         self.apply(frozen, range_logs, expected)
-        self.publish(self.verify(frozen, expected))
-        after = self.log().groupBy("table_name").agg(
-            F.max("rows_before").alias("rows_before"), F.sum("records_deleted").alias("rows_deleted"),
-            F.max("rows_after").alias("rows_after"),
-        )
-        untouched = counts.join(after.select("table_name"), "table_name", "left_anti")
-        result = after.select(
-            "table_name", F.col("rows_before").cast("long"), F.col("rows_deleted").cast("long"),
-            F.col("rows_after").cast("long"),
-        ).unionByName(untouched)
-        return self.settle(result), False
+        checked = {r.table_name: r for r in self.publish(self.verify(frozen, expected))}
+        # Verification passed, so each rewritten table kept exactly kept_after rows.
+        rows = []
+        for r in planned:
+            if r.table_name in checked:
+                after = checked[r.table_name].kept_after
+                rows.append((r.table_name, r.rows_before, r.rows_before - after, after))
+            else:
+                rows.append((r.table_name, r.rows_before, r.rows_deleted, r.rows_after))
+        return self.spark.createDataFrame(rows, COUNTS_DDL), False
 
     def settle(self, counts: DataFrame) -> DataFrame:
         """Compute the per-table counts once (one small row per table) so later uses do not rescan."""
