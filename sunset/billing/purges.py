@@ -54,7 +54,7 @@ from sunset.functions.text import name_starts_with
 from sunset.operators import cutoffs
 from sunset.operators.eligibility import Guard, without_guards
 from sunset.plans.cascade import Freezer, cascade, deletion_stages
-from sunset.plans.engine import Plan, PurgeRun, cap_check, plan_counts
+from sunset.plans.engine import CapExceeded, Plan, PurgeRun, cap_check, plan_counts
 from sunset.sources.links import Link
 from sunset.sources.tables import TableSet
 
@@ -250,8 +250,6 @@ def account_purge_job(spark: SparkSession, base: str, as_of: datetime = AS_OF, r
 
 
 def raise_refused(counts: DataFrame, max_pct: float) -> None:
-    from sunset.plans.engine import CapExceeded
-
     over = [r.table_name for r in cap_check(counts, max_pct).where("over_cap").collect()]
     raise CapExceeded(f"plan refused: more than {max_pct}% of {', '.join(over)} would be deleted")
 

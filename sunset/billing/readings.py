@@ -201,20 +201,22 @@ def unbilled_by_unit(spark: SparkSession, base: str, as_of: datetime = AS_OF) ->
 
 
 def scan_id_range(spark: SparkSession, base: str, lo: int = 100_000, hi: int = 400_000,
-                  as_of: datetime = AS_OF) -> DataFrame:
+                  as_of: datetime = AS_OF, page: int | None = None) -> DataFrame:
     """Readings with ``lo <= reading_id <= min(hi, cutoff)``, as one purge batch reads them.
 
     The literal bounds reach the Parquet scan, so row groups outside the
-    range are skipped; the cutoff arrives as a one-row broadcast.
+    range are skipped; the cutoff arrives as a one-row broadcast.  ``page``
+    returns only the first rows in ID order, as a paged batch would.
     """
     t = billing_tables(spark, base)
     cut = cutoffs.last_expired(t["reading"], "reading_id", "date_imported", limit(READING_YEARS, as_of))
-    return (
+    rows = (
         t["reading"].where(F.col("reading_id").between(lo, hi))
         .join(F.broadcast(cut.select("cutoff_id")), how="cross")
         .where(F.col("reading_id") <= F.col("cutoff_id"))
         .select(*READING_COLUMNS)
     )
+    return rows if page is None else rows.orderBy("reading_id").limit(page)
 
 
 def id_range_batches(spark: SparkSession, keys: DataFrame, id_col: str, start: int, cutoff: int,

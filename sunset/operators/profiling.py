@@ -73,3 +73,12 @@ def tiers(date: Column, as_of: datetime, keep_years: int, delete_years: int) ->
         .when(date >= ts(years_before(as_of, delete_years)), F.lit("archive"))
         .otherwise(F.lit("delete"))
     )
+
+
+def key_cardinality(df: DataFrame, keys: Sequence[str], id_col: str | None = None) -> DataFrame:
+    """Rows, distinct non-NULL values of each key column, and the ID range, in one pass."""
+    aggs = [F.count(F.lit(1)).cast("long").alias("rows")]
+    aggs += [F.count_distinct(k).cast("long").alias(k) for k in keys]
+    if id_col is not None:
+        aggs += [F.min(id_col).alias("min_id"), F.max(id_col).alias("max_id")]
+    return df.agg(*aggs)
