@@ -82,13 +82,16 @@ def unmatched(df: DataFrame, other: DataFrame, on: str | Sequence[tuple[str, str
 
     NULL keys would all hash to one shuffle partition, so a column that is
     NULL in a third of the rows would pile that third onto one task.  Each
-    NULL is therefore replaced by a hash of its whole row and the join key
-    carries a "was NULL" flag that the right side never has: those rows
-    spread over all partitions, can never match, and the input is read once.
+    NULL is therefore replaced by a salt and the join key carries a "was
+    NULL" flag that the right side never has: those rows spread over all
+    partitions, can never match, and the input is read once.  The salt hashes
+    the input partition's number with the join columns, which are read
+    anyway, so column pruning still reaches the scan and a retried task
+    computes the same salt.
     """
     pairs = [(on, on)] if isinstance(on, str) else list(on)
     result = df
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(left) for left, _ in pairs])
     for left_col, right_col in pairs:
         key_type = df.schema[left_col].dataType
         values = (
