@@ -64,8 +64,9 @@ def deletion_levels(nodes: DataFrame, links: DataFrame, name: str = "table_name"
     and the step repeats.  Nodes never removed lie on or behind a cycle
     (a self-link included) and get level NULL with ``in_cycle`` true.
     Each round is an anti join; the loop stops when a round removes nothing.
-    The remaining nodes and the levels found so far are checkpointed every
-    round, so each round plans one step, not the whole history.
+    The remaining nodes are checkpointed every round, so each round plans
+    one step from stored data, not the whole history; the levels found so
+    far are a union of rounds that each start from a checkpoint.
     """
     spark = nodes.sparkSession
     work_root(spark)
@@ -77,10 +78,10 @@ def deletion_levels(nodes: DataFrame, links: DataFrame, name: str = "table_name"
         level += 1
         live = edges.join(remaining.select(F.col("__n").alias("__c")), "__c", "left_semi")
         referenced = live.select(F.col("__p").alias("__n")).distinct()
-        free = remaining.join(referenced, "__n", "left_anti").withColumn("level", F.lit(level)).checkpoint()
+        free = remaining.join(referenced, "__n", "left_anti").withColumn("level", F.lit(level))
         if free.isEmpty():
             break
-        assigned = assigned.unionByName(free).checkpoint()
+        assigned = assigned.unionByName(free)
         remaining = remaining.join(free.select("__n"), "__n", "left_anti").checkpoint()
     out = nodes.select(F.col(name))
     out = out.join(assigned, out[name] == assigned["__n"], "left")
@@ -94,9 +95,9 @@ def descendants(edges: DataFrame, roots: DataFrame, node: str = "id", parent: st
     ``edges`` has one row per node with its parent; ``roots`` has a column
     ``node``.  Each round joins the frontier to its children, so the work is
     proportional to the tree sizes.  The loop ends when a round adds nothing
-    or at ``max_depth``, which also stops a cycle from running forever.  The
-    frontier and the result are checkpointed every round, so the plan of
-    each round is one join deep.
+    or at ``max_depth``, which also stops a cycle from running forever.  Each
+    round's new nodes are checkpointed, so the next round starts from stored
+    data and the result is a union of stored rounds.
     """
     spark = edges.sparkSession
     work_root(spark)
@@ -110,6 +111,6 @@ def descendants(edges: DataFrame, roots: DataFrame, node: str = "id", parent: st
         step = step.join(found.select("node", "root"), ["node", "root"], "left_anti").distinct().checkpoint()
         if step.isEmpty():
             break
-        found = found.unionByName(step.withColumn("depth", F.lit(depth))).checkpoint()
+        found = found.unionByName(step.withColumn("depth", F.lit(depth)))
         frontier = step
     return found
