@@ -23,7 +23,6 @@ executor recomputes from the frozen keys, not from the eligibility logic.
 
 from __future__ import annotations
 
-import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
@@ -144,7 +143,6 @@ class PurgeRun:
         self.stages = [[t] if isinstance(t, str) else list(t) for t in order]
         self.order = [t for stage in self.stages for t in stage]
         self.parallel = parallel
-        self._log_lock = threading.Lock()
         self._halves: dict[str, tuple[int, int]] = {}
         self.run_id, self.folder = new_run_dir(spark, job, run_id)
         self.max_pct = max_pct
@@ -212,7 +210,7 @@ class PurgeRun:
         """
         done = self.written_tables()
 
-        def one(tp: TablePlan) -> None:
+        def one(tp: TablePlan) -> DataFrame:
             started = time.perf_counter()
             df = self.tables[tp.table]
             split = f"{self.folder}/split/{tp.table}"
@@ -226,44 +224,44 @@ class PurgeRun:
                 archived, kept = halves.get("true", 0), halves.get("false", 0)
             elapsed = int((time.perf_counter() - started) * 1000)
             self._halves[tp.table] = (archived, kept)
-            self._append_log(tp, archived, kept, elapsed, (range_logs or {}).get(tp.table))
+            return self._log_rows(tp, archived, kept, elapsed, (range_logs or {}).get(tp.table))
 
         # Stage by stage, children first; the tables of one stage do not
         # reference each other, so their rewrites run as concurrent Spark jobs.
+        # A stage's tables are logged together once all of them are written;
+        # a table whose write finished but is not yet logged is simply
+        # rewritten on restart, with the same result.
         for stage in self.stages:
             todo = [frozen.tables[t] for t in stage if t in frozen.tables and t not in done]
-            if len(todo) <= 1 or self.parallel <= 1:
-                for tp in todo:
-                    one(tp)
+            if not todo:
                 continue
-            with ThreadPoolExecutor(max_workers=min(self.parallel, len(todo))) as pool:
-                for f in [pool.submit(one, tp) for tp in todo]:
-                    f.result()
+            if len(todo) == 1 or self.parallel <= 1:
+                rows = [one(tp) for tp in todo]
+            else:
+                with ThreadPoolExecutor(max_workers=min(self.parallel, len(todo))) as pool:
+                    rows = list(pool.map(one, todo))
+            batch = rows[0]
+            for r in rows[1:]:
+                batch = batch.unionByName(r)
+            batch.write.mode("append").parquet(self.path("log"))
         return self.log()
 
-    def _append_log(self, tp: TablePlan, archived: int, kept: int, elapsed_ms: int,
-                    ranges: DataFrame | None) -> None:
-        # Appends into one folder share the committer's temporary area, so they never overlap.
-        with self._log_lock:
-            self._append_log_rows(tp, archived, kept, elapsed_ms, ranges)
-
-    def _append_log_rows(self, tp: TablePlan, archived: int, kept: int, elapsed_ms: int,
-                         ranges: DataFrame | None) -> None:
+    def _log_rows(self, tp: TablePlan, archived: int, kept: int, elapsed_ms: int,
+                  ranges: DataFrame | None) -> DataFrame:
+        """The deletion-log rows for one written table: one row, or one per logged ID range."""
         now = datetime.now().replace(microsecond=0)
         if ranges is None:
-            rows = self.spark.createDataFrame(
+            return self.spark.createDataFrame(
                 [(self.run_id, tp.table, None, None, archived, archived + kept, kept, now, elapsed_ms)], LOG_DDL
             )
-        else:
-            rows = ranges.select(
-                F.lit(self.run_id).alias("run_id"), F.lit(tp.table).alias("table_name"),
-                F.col("batch_start").cast("long"), F.col("batch_end").cast("long"),
-                F.col("rows").cast("long").alias("records_deleted"),
-                F.lit(archived + kept).cast("long").alias("rows_before"), F.lit(kept).cast("long").alias("rows_after"),
-                F.lit(now).cast("timestamp_ntz").alias("deleted_at"),
-                F.lit(elapsed_ms).cast("long").alias("execution_time_ms"),
-            )
-        rows.write.mode("append").parquet(self.path("log"))
+        return ranges.select(
+            F.lit(self.run_id).alias("run_id"), F.lit(tp.table).alias("table_name"),
+            F.col("batch_start").cast("long"), F.col("batch_end").cast("long"),
+            F.col("rows").cast("long").alias("records_deleted"),
+            F.lit(archived + kept).cast("long").alias("rows_before"), F.lit(kept).cast("long").alias("rows_after"),
+            F.lit(now).cast("timestamp_ntz").alias("deleted_at"),
+            F.lit(elapsed_ms).cast("long").alias("execution_time_ms"),
+        )
 
     def survivors(self, table: str, written: set[str] | None = None) -> DataFrame:
         """The table after the run: its survivors if the run rewrote it, else the input."""
