@@ -1,10 +1,12 @@
 """Where jobs write.
 
 Jobs write their frozen keys, archives, survivors and logs under the shared
-folder the cluster names in ``spark.checkpoint.dir``.  That folder must be
-visible to every executor and survive the loss of any of them.  Only a
-local-mode session with no setting gets a fresh private folder; on a cluster
-an unset folder is an error, never a silent machine-local path.
+folder the session names in ``spark.checkpoint.dir``.  That folder must be
+visible to every executor and survive the loss of any of them.  The setting is
+read as it stands, without the random subfolder that Spark adds to it in each
+session, so a later session with the same setting finds the runs of an earlier
+one.  Only a local-mode session with no setting gets a fresh private folder; on
+a cluster an unset folder is an error, never a silent machine-local path.
 """
 
 from __future__ import annotations
@@ -14,20 +16,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SETTING = "spark.checkpoint.dir"
+
 
 def work_root(spark: SparkSession) -> str:
-    """The shared working folder for this session."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
+    """The shared working folder, the same for every session with the same setting."""
+    root = spark.conf.get(SETTING, None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{SETTING} is not set: jobs need a shared folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="sunset-work-")
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: jobs need a shared folder that every executor can reach"
-    )
+        spark.conf.set(SETTING, root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> tuple[str, str]:
