@@ -191,6 +191,16 @@ def _with_hubs(placed: DataFrame, hubs: list, apart: bool = False) -> DataFrame:
     return pairs.where("node <> hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates (five-word shingles, 80 % in common), with all columns.
+
+    Rows with one id stay or go together.
+    """
+    groups = near_duplicates(docs)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table by distinct two-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
