@@ -20,6 +20,9 @@ BANDS, ROWS = 40, 5
 #: Buckets up to this size are compared pair by pair where hubs left several components in them.
 SMALL_BUCKET = 40
 
+#: In larger ones, documents outside the main component are compared with this many more members of each bucket.
+MORE_HUBS = 8
+
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ROUND_BITS = np.uint64(40)
 
@@ -127,10 +130,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     Documents with equal sets become one node first, so thousands of exact copies
     cost one comparison.  Nodes that share a band meet in a bucket.  There each is
-    compared with a few hubs (the member with most company, and some picked by
-    hash), never each with each; the full sets decide.  Buckets that then still
-    hold several components are searched again, the small ones pair by pair, the
-    others with more hubs.
+    compared with the member that has most company, which is closest to the text
+    that all were made from; the full sets decide.  Buckets that then still hold
+    several components are searched again: small ones pair by pair, and in larger
+    ones whatever stands outside the main component meets eight more members of each
+    of its buckets, picked by hash.
     """
     described = stage(
         docs.select("doc_id", "text").mapInArrow(
@@ -149,17 +153,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         .mapInArrow(partial(_shingle_sets, size=shingle_words), "node long, held binary").dropDuplicates(["node"]),
         "sets")
 
-    pairs = _with_hubs(placed.join(company, "node"), [F.max(F.struct("company", "node"))["node"], *_picked(2)])
-    links = stage(_confirmed(pairs, sets, percent), "confirmed")
+    placed = placed.join(company, "node")
+    hubs = placed.groupBy("bucket").agg(F.array(F.max(F.struct("company", "node"))["node"]).alias("hubs"))
+    links = stage(_confirmed(_with_hubs(placed, hubs), sets, percent), "confirmed")
     found = components(links)
 
     labelled = placed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    open_ = stage(labelled.join(mixed.select("bucket"), "bucket"), "open")
+    mixed = labelled.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.max(F.struct("company", "node", "component"))["component"].alias("main"),
+        F.array_distinct(F.array(*(F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))) for turn in range(MORE_HUBS)))).alias("hubs"),
+    ).where("least <> most")
+    open_ = stage(labelled.join(mixed.select("bucket", "main"), "bucket"), "open")
     few = open_.where(F.col("members") <= SMALL_BUCKET)
-    one, two = few.select("bucket", F.col("node").alias("a"), F.col("component").alias("ca")), few.select("bucket", F.col("node").alias("b"), F.col("component").alias("cb"))
-    more = one.join(two, "bucket").where("ca < cb").select("a", "b").distinct().unionByName(
-        _with_hubs(open_.where(F.col("members") > SMALL_BUCKET), _picked(8), apart=True))
+    one = few.select("bucket", F.col("node").alias("a"), F.col("component").alias("one"))
+    two = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("two"))
+    apart = open_.where((F.col("members") > SMALL_BUCKET) & (F.col("component") != F.col("main")))
+    more = one.join(two, "bucket").where("one < two").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    more = more.unionByName(_with_hubs(apart, mixed.select("bucket", "hubs"))).distinct()
     late = stage(_confirmed(more, sets, percent), "confirmed")
     if not late.isEmpty():
         found = components(links.unionByName(late))
@@ -176,19 +187,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     )
 
 
-def _picked(count: int) -> list:
-    """Members that differ from bucket to bucket, picked by hash."""
-    return [F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))) for turn in range(count)]
-
-
-def _with_hubs(placed: DataFrame, hubs: list, apart: bool = False) -> DataFrame:
-    """Each member of a bucket with each of the bucket's hubs; ``apart``: only across components."""
-    chosen = placed.groupBy("bucket").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
-    pairs = placed.join(chosen, "bucket").select("node", *(["component"] if apart else []), F.explode("hubs").alias("hub"))
-    if apart:
-        roots = placed.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")).distinct()
-        pairs = pairs.distinct().join(roots, "hub").where("component <> hub_component")
-    return pairs.where("node <> hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+def _with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each member of a bucket with each of the bucket's hubs, every pair once."""
+    pairs = members.join(hubs, "bucket").select("node", F.explode("hubs").alias("hub")).where("node <> hub")
+    return pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
