@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from base64 import b64decode, b64encode
 from collections.abc import Iterator
-from functools import partial
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sunset.llm import words
-from sunset.llm.staging import stage
 from sunset.sources import read_table
 
 #: Hashes in a fingerprint.  An estimate of resemblance R is off by about sqrt(R * (1 - R) / 128), 0.044 at most.
@@ -72,85 +69,57 @@ def decode(text: str) -> np.ndarray:
 
 
 _RESULT = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-_ENDS = "part int, edge string, next_text string"
 
 
-def _compare(ids: list, texts: list[str], after: str, id_type: pa.DataType) -> pa.RecordBatch:
-    """Result rows for texts in a row; ``after`` follows the last one."""
-    following = [*texts[1:], after]
-    edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(texts, following, strict=True)]
-    own = fingerprints(pa.array([*texts, after], pa.large_string()))
-    changed = fingerprints(pa.array(edited, pa.large_string()))
-    n = len(texts)
-    none = lambda kind: pa.nulls(n, kind)
-    return pa.RecordBatch.from_arrays([
-        pa.array(ids, id_type), pa.array([len(t) for t in texts], pa.int64()),
-        pa.array([sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-        pa.array(list(map(encode, own[:n])), pa.string()), pa.array(list(map(encode, changed)), pa.string()),
-        pa.array(list(map(resemblance, own[:n], changed)), pa.float64()), pa.array(list(map(resemblance, own[:n], own[1:])), pa.float64()),
-        none(pa.int32()), none(pa.string()), none(pa.string())], _NAMES)
-
-
-_NAMES = ["doc_id", *(c.split()[0] for c in f"{_RESULT}, {_ENDS}".split(", "))]
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each text with the next; a part's first and last text go out as edges, for its neighbours."""
-    held: tuple | None = None
-    for batch in batches:
-        id_type = batch.column(0).type
-        for start, part in words.slices(batch.column(1)):
-            ids, texts = batch.column(0).slice(start, len(part)).to_pylist(), part.to_pylist()
-            if held is None:
-                yield _edge(ids[0], texts[0], "first", id_type)
-            else:
-                ids, texts = [held[0], *ids], [held[1], *texts]
-            if len(texts) > 1:
-                yield _compare(ids[:-1], texts[:-1], texts[-1], id_type)
-            held = ids[-1], texts[-1]
-    if held is not None:
-        yield _edge(*held, "last", id_type)
-
-
-def _edge(doc_id: object, text: str, edge: str, id_type: pa.DataType) -> pa.RecordBatch:
-    row = {"doc_id": pa.array([doc_id], id_type), "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
-           "edge": pa.array([edge]), "next_text": pa.array([text], pa.string())}
-    types = {"n_chars": pa.int64(), "near_edited": pa.float64(), "near_next": pa.float64()}
-    return pa.RecordBatch.from_arrays([row.get(n, pa.nulls(1, types.get(n, pa.string()))) for n in _NAMES], _NAMES)
-
-
-def _join_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each text with the row after it; rows marked as copies only serve the row before them."""
+    ids, texts, copies = [], [], []
     for batch in batches:
-        for row in batch.to_pylist():
-            yield _compare([row["doc_id"]], [row["text"]], row["after"], batch.column(0).type)
+        id_type = batch.column("doc_id").type
+        for start, part in words.slices(batch.column("text")):
+            ids += batch.column("doc_id").slice(start, len(part)).to_pylist()
+            copies += batch.column("copy").slice(start, len(part)).to_pylist()
+            texts += part.to_pylist()
+            mine = [n for n in range(len(texts) - 1) if not copies[n]]
+            edited = [texts[n][: len(texts[n]) - len(texts[n]) // 2] + texts[n + 1][: len(texts[n]) // 2] for n in mine]
+            own, changed = (fingerprints(pa.array(t, pa.large_string())) for t in (texts, edited))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([ids[n] for n in mine], id_type), pa.array([len(texts[n]) for n in mine], pa.int64()),
+                pa.array([sha256(t.encode()).hexdigest() for t in edited], pa.string()),
+                pa.array([encode(own[n]) for n in mine], pa.string()), pa.array([encode(c) for c in changed], pa.string()),
+                pa.array([resemblance(own[n], c) for n, c in zip(mine, changed, strict=True)], pa.float64()),
+                pa.array([resemblance(own[n], own[n + 1]) for n in mine], pa.float64())],
+                ["doc_id", *(c.split()[0] for c in _RESULT.split(", "))])
+            ids, texts, copies = ids[-1:], texts[-1:], copies[-1:]
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and an edited copy whose second half comes from the next document.
 
-    ``docs`` has ``doc_id`` and ``text`` (null: empty).  Documents stand by falling doc_id, then
-    text; the last is followed by the first.  The edited text has the last floor(n/2) of its n
-    characters replaced by the first as many of the next text, or all if it is shorter.
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints as text, and the estimated
-    resemblance of a text to its edited copy and to the next text.
+    ``docs`` has an integer ``doc_id`` and ``text`` (null: empty).  Documents stand by falling doc_id, then
+    text, null ids at the end; the last is followed by the first.  The edited text has the
+    last floor(n/2) of its n characters replaced by the first as many of the next text, or
+    all if it is shorter.  Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints as
+    text, and the estimated resemblance of a text to its edited copy and to the next text.
 
     Texts are dealt by ranges of doc_id and streamed in order, so each is moved once.
-    Only the last text of a range lacks its successor: first and last texts are written
-    beside the results and matched range by range.
+    The first text of a range is also sent to the range before, whose last text needs it.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    order = [F.desc_nulls_last("doc_id"), F.asc_nulls_first("text")]
-    ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(order[0]).sortWithinPartitions(*order)
-    walked = stage(ranged.mapInArrow(_walk, f"doc_id {id_type}, {_RESULT}, {_ENDS}"), "fingerprints")
-    edges = walked.where("edge is not null").select("doc_id", "part", "edge", F.col("next_text").alias("text"))
-    parts = edges.where("edge = 'first'").select("part")  # one row for each range
-    following = parts.select("part", F.coalesce(
-        F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("next_part"))
-    firsts = edges.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("after"))
-    joined = edges.where("edge = 'last'").join(following, "part").join(firsts, "next_part").select("doc_id", "text", "after")
-    joined = joined.mapInArrow(_join_edges, walked.schema)
-    columns = [c for c in walked.columns if c not in ("part", "edge", "next_text")]
-    return walked.where("edge is null").select(*columns).unionByName(joined.select(*columns))
+    spark = docs.sparkSession
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limits = docs.agg(F.percentile_approx(place, [n / ranges for n in range(1, ranges)] or [0.5], 100 * ranges)).first()[0] or []
+    part = F.size(F.filter(F.array(*map(F.lit, sorted(set(limits)))), lambda limit: limit >= place)) if limits else F.lit(0)
+    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"), part.alias("part"))
+    firsts = sorted(map(tuple, placed.groupBy("part").agg(F.max("place")).collect()))  # one for each range
+    before = F.lit(None).cast("int")
+    for n, (_, first) in enumerate(firsts):
+        before = F.when(F.col("place") == first, firsts[n - 1][0]).otherwise(before)
+    own, copy = F.struct("part", F.lit(False).alias("copy")), F.struct(before.alias("part"), F.lit(True).alias("copy"))
+    sent = placed.select("doc_id", "text", "place", F.explode(F.when(before.isNull(), F.array(own)).otherwise(F.array(own, copy))).alias("to"))
+    dealt = sent.select("doc_id", "text", "place", "to.part", "to.copy").repartition(ranges, "part")
+    ordered = dealt.sortWithinPartitions("part", "copy", F.desc("place"), "text").select("doc_id", "text", "copy")
+    return ordered.mapInArrow(_compare, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_RESULT}")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
