@@ -18,6 +18,7 @@ tables and are passed in by the caller.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
@@ -135,24 +136,27 @@ def full_account_cascade(spark: SparkSession, core: TableSet, side: Mapping[str,
 
 
 def unit_cascade(spark: SparkSession, core: TableSet, units: DataFrame, attrs: DataFrame, attr_types: DataFrame,
-                 as_of: datetime = AS_OF, max_depth: int = 32) -> DataFrame:
-    """Retired communities' unit trees, their attributes and unbilled readings, minus held trees.
+                 as_of: datetime = AS_OF) -> DataFrame:
+    """Retired communities' unit trees with their attributes and readings, minus trees that something needs.
 
     Roots are the metering units of the communities the community purge
-    deletes.  A tree is kept whole when any unit in it holds a legal hold.
-    Readings of deleted units go only if no usage bills them.
+    deletes.  A tree is kept whole when any unit in it has a legal hold, a bill,
+    or a reading that must stay (recent or billed), so no kept row names a deleted unit.
     """
     roots = community_keys(core, as_of).join(
         core["contact"].select("contact_id", F.col("object_id").alias("logical_unit_id")), "contact_id"
     ).where(F.col("logical_unit_id").isNotNull()).select("logical_unit_id").distinct()
-    trees = graph.descendants(units, roots, "logical_unit_id", "logical_unit_parent_id", max_depth)
+    trees = graph.descendants(units, roots, "logical_unit_id", "logical_unit_parent_id")
     held = legal_holds(attrs, attr_types).select(F.col("logical_unit_id").alias("node"))
+    old = purge_keys(core["reading"], core["sm_usage"], as_of)
+    kept = core["reading"].join(old.select("reading_id"), "reading_id", "left_anti")
+    for needed in (kept, core["sm_bill"]):
+        held = held.unionByName(needed.where("logical_unit_id is not null").select(F.col("logical_unit_id").alias("node")).distinct())
     held_roots = trees.join(held, "node", "left_semi").select("root").distinct()
     in_held = trees.join(held_roots, "root", "left_semi").select("node").distinct()
     doomed = trees.select("node").distinct().join(in_held, "node", "left_anti").select(
         F.col("node").alias("logical_unit_id"))
-    readings = purge_keys(core["reading"], core["sm_usage"], as_of)
-    readings = readings.join(doomed, "logical_unit_id", "left_semi").select("reading_id")
+    readings = old.join(doomed, "logical_unit_id", "left_semi").select("reading_id")
     tables = {"community_logical_unit": units, "community_logical_unit_attribute": attrs, "reading": core["reading"]}
     plan = Plan()
     plan.add("reading", "reading_id", readings)
@@ -170,15 +174,14 @@ class AgeLimit(NamedTuple):
 
 
 def age_limit_purge(spark: SparkSession, tables: Mapping[str, AgeLimit], as_of: datetime = AS_OF) -> DataFrame:
-    """Delete rows older than each table's own age limit (in months), per table, as one run."""
+    """Delete rows older than each table's own age limit (in months), per table, as one run.
+
+    A limit that falls on a day its month lacks is that month's last day.
+    """
     plan = Plan()
     for name, spec in tables.items():
-        months = spec.months
-        lim = as_of.replace(year=as_of.year - (months // 12))
-        extra = months % 12
-        if extra:
-            month = lim.month - extra
-            lim = lim.replace(year=lim.year - (1 if month <= 0 else 0), month=month + 12 if month <= 0 else month)
+        year, month = divmod(as_of.year * 12 + as_of.month - 1 - spec.months, 12)
+        lim = as_of.replace(year=year, month=month + 1, day=min(as_of.day, monthrange(year, month + 1)[1]))
         plan.add(name, spec.key, older_than(spec.df, spec.date, lim).select(spec.key))
     frames = {name: spec.df for name, spec in tables.items()}
     order = list(tables)
@@ -200,21 +203,20 @@ def hierarchy_profile(units: DataFrame, unit: str = "logical_unit_id",
 
 def old_batch_dependents(batch: DataFrame, batch_type: DataFrame, contact_batch: DataFrame,
                          batch_detail: DataFrame, as_of: datetime = AS_OF, n: int = 100) -> DataFrame:
-    """The first ``n`` batches (by ID) created over seven years ago, with type and dependent counts.
+    """The first ``n`` batches (by ID) of a known type created over seven years ago, with dependent counts.
 
     The ``n`` batches are chosen first, so the counts touch only their rows;
     the chosen IDs are broadcast, a side bounded by ``n``.
     """
     first = (older_than(batch, "created_date", limit(CONTACT_YEARS, as_of))
-             .select("batch_id", "created_date", "batch_type_id").orderBy("batch_id").limit(n))
+             .join(batch_type, "batch_type_id").select("batch_id", "created_date", "batch_type").orderBy("batch_id").limit(n))
     ids = F.broadcast(first.select("batch_id"))
     contacts = contact_batch.join(ids, "batch_id", "left_semi").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("__contacts"))
     details = batch_detail.join(ids, "batch_id", "left_semi").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("__details"))
     return (
-        first.join(F.broadcast(batch_type), "batch_type_id")
-        .join(contacts, "batch_id", "left").join(details, "batch_id", "left")
+        first.join(contacts, "batch_id", "left").join(details, "batch_id", "left")
         .select("batch_id", "created_date", "batch_type",
                 F.coalesce("__contacts", F.lit(0)).cast("long").alias("contact_count"),
                 F.coalesce("__details", F.lit(0)).cast("long").alias("detail_count"))

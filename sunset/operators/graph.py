@@ -88,14 +88,13 @@ def deletion_levels(nodes: DataFrame, links: DataFrame, name: str = "table_name"
     return out.select(name, F.col("level").cast("int"), F.col("level").isNull().alias("in_cycle"))
 
 
-def descendants(edges: DataFrame, roots: DataFrame, node: str = "id", parent: str = "parent_id",
-                max_depth: int = 64) -> DataFrame:
+def descendants(edges: DataFrame, roots: DataFrame, node: str = "id", parent: str = "parent_id") -> DataFrame:
     """All nodes at or below ``roots`` in a parent-pointer hierarchy, with their root and depth.
 
     ``edges`` has one row per node with its parent; ``roots`` has a column
     ``node``.  Each round joins the frontier to its children, so the work is
-    proportional to the tree sizes.  The loop ends when a round adds nothing
-    or at ``max_depth``, which also stops a cycle from running forever.  Each
+    proportional to the tree sizes.  The loop ends when a round adds nothing,
+    at any depth; a cycle ends too, as its nodes are found once for each root.  Each
     round's new nodes are checkpointed, so the next round starts from stored
     data and the result is a union of stored rounds.
     """
@@ -106,7 +105,9 @@ def descendants(edges: DataFrame, roots: DataFrame, node: str = "id", parent: st
     ).checkpoint()
     frontier = roots.select(F.col(node).alias("node"), F.col(node).alias("root")).distinct().checkpoint()
     found = frontier.withColumn("depth", F.lit(0))
-    for depth in range(1, max_depth + 1):
+    depth = 0
+    while True:
+        depth += 1
         step = frontier.join(e, frontier["node"] == e["__parent"]).select(F.col("__child").alias("node"), "root")
         step = step.join(found.select("node", "root"), ["node", "root"], "left_anti").distinct().checkpoint()
         if step.isEmpty():

@@ -32,7 +32,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunset.sources.workdir import new_run_dir
+from sunset.sources.workdir import committed, exists, new_run_dir
 
 LOG_DDL = (
     "run_id string, table_name string, batch_start long, batch_end long, records_deleted long, "
@@ -143,7 +143,6 @@ class PurgeRun:
         self.stages = [[t] if isinstance(t, str) else list(t) for t in order]
         self.order = [t for stage in self.stages for t in stage]
         self.parallel = parallel
-        self._halves: dict[str, tuple[int, int]] = {}
         self.run_id, self.folder = new_run_dir(spark, job, run_id)
         self.max_pct = max_pct
 
@@ -156,25 +155,17 @@ class PurgeRun:
 
     def _read_half(self, kind: str, table: str) -> DataFrame:
         path = self.path(kind, table)
-        known = self._halves.get(table)
-        present = (known[0 if kind == "archive" else 1] > 0) if known is not None else self._exists(path)
-        if present:
+        # A finished split has no folder for a half without rows.  What is there must be readable.
+        if committed(self.spark, f"{self.folder}/split/{table}") and exists(self.spark, path):
             return self.spark.read.parquet(path)
         return self.spark.createDataFrame([], self.tables[table].schema)
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
-
     # ---------------------------------------------------------- steps
     def freezer(self, part: str):
         """A cascade freezer writing each table's keys under ``plan_parts/<part>`` once (reused on restart)."""
         def write(table: str, key: str, keys: DataFrame) -> DataFrame:
             target = f"{self.folder}/plan_parts/{part}/{table}"
-            if not self._exists(target):
+            if not committed(self.spark, target):
                 keys.select(key).distinct().write.mode("overwrite").parquet(target)
             return self.spark.read.parquet(target)
         return write
@@ -187,14 +178,14 @@ class PurgeRun:
                 frozen.tables[tp.table] = tp
                 continue
             target = self.path("plan", tp.table)
-            if not self._exists(target):
+            if not committed(self.spark, target):
                 tp.keys.select(tp.key).distinct().write.mode("overwrite").parquet(target)
             frozen.tables[tp.table] = TablePlan(tp.table, tp.key, self.spark.read.parquet(target), frozen=True)
         return frozen
 
     def log(self) -> DataFrame:
         path = self.path("log")
-        if self._exists(path):
+        if committed(self.spark, path):
             return self.spark.read.parquet(path)
         return self.spark.createDataFrame([], LOG_DDL)
 
@@ -223,7 +214,6 @@ class PurgeRun:
                           for r in self.spark.read.parquet(split).groupBy("deleted").count().collect()}
                 archived, kept = halves.get("true", 0), halves.get("false", 0)
             elapsed = int((time.perf_counter() - started) * 1000)
-            self._halves[tp.table] = (archived, kept)
             return self._log_rows(tp, archived, kept, elapsed, (range_logs or {}).get(tp.table))
 
         # Stage by stage, children first; the tables of one stage do not

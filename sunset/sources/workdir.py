@@ -36,3 +36,14 @@ def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> tup
     """``(run_id, folder)`` for one run of ``job``; a new run id when none is given."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return run_id, f"{work_root(spark)}/sunset/{job}/{run_id}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads; other errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` was finished; a folder left by a stopped write doesn't count."""
+    return exists(spark, f"{path}/_SUCCESS")

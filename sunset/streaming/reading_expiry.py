@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from sunset.functions.dates import ts
 from sunset.operators.eligibility import unmatched
-from sunset.sources.workdir import work_root
+from sunset.sources.workdir import exists, work_root
 
 OUTPUT_COLUMNS = ["reading_id", "guid", "date_imported", "logical_unit_id"]
 
@@ -56,9 +56,7 @@ def start_expiry_stream(spark: SparkSession, source_dir: str, schema: StructType
 
 
 def read_expired(spark: SparkSession, output: str) -> DataFrame:
-    """The accumulated expired readings, one row per reading."""
-    try:
+    """The accumulated expired readings, one row per reading; none before the first batch."""
+    if exists(spark, output):
         return spark.read.parquet(output).select(*OUTPUT_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], "reading_id long, guid string, date_imported timestamp_ntz, "
-                                         "logical_unit_id long")
+    return spark.createDataFrame([], "reading_id long, guid string, date_imported timestamp_ntz, logical_unit_id long")

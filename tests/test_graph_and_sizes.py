@@ -43,10 +43,17 @@ def test_deletion_levels_flag_cycles(spark):
 def test_descendants_follow_every_branch(spark):
     edges = spark.createDataFrame([(1, None), (2, 1), (3, 1), (4, 2), (5, 4), (6, None), (7, 6)], "id long, parent_id long")
     roots = spark.createDataFrame([(1,)], "id long")
-    got = {(r.node, r.root, r.depth) for r in graph.descendants(edges, roots, max_depth=8).collect()}
+    got = {(r.node, r.root, r.depth) for r in graph.descendants(edges, roots).collect()}
     assert got == {(1, 1, 0), (2, 1, 1), (3, 1, 1), (4, 1, 2), (5, 1, 3)}
 
 
+def test_descendants_reach_the_end_of_a_long_chain_and_leave_cycles(spark):
+    edges = spark.createDataFrame([(n, n - 1) for n in range(1, 40)] + [(50, 51), (51, 50)], "id long, parent_id long")
+    roots = spark.createDataFrame([(0,), (50,)], "id long")
+    got = {(r.node, r.root, r.depth) for r in graph.descendants(edges, roots).collect()}
+    assert got == {(n, 0, n) for n in range(40)} | {(50, 50, 0), (51, 50, 1)}
+
+
 def test_table_sizes_count_rows_exactly(spark, base):
     rows = {r.table_name: r for r in catalog.table_sizes(spark, base).collect()}
     con = duckdb.connect()
