@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sunset.llm import words
@@ -20,8 +22,8 @@ BANDS, ROWS = 40, 5
 #: Buckets up to this size are compared pair by pair where hubs left several components in them.
 SMALL_BUCKET = 40
 
-#: In larger ones, documents outside the main component are compared with this many more members of each bucket.
-MORE_HUBS = 8
+#: Larger ones are searched in blocks of about this many bytes of shingle hashes, or one larger set.
+BLOCK_BYTES = 2 << 20
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ROUND_BITS = np.uint64(40)
@@ -116,6 +118,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sided.select("a", "b", "held", "hub_held").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
 
 
+def _linked_in_block(block: pa.Table, percent: int) -> pa.Table:
+    asked, others = block.filter(block["asked"]), block.filter(pc.invert(block["asked"]))
+    if not len(asked) or not len(others):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    held = [np.frombuffer(value.as_py(), np.uint64) for value in asked["held"]]
+    nodes, sizes = asked["node"].to_numpy(), np.array([len(values) for values in held])
+    starts = np.cumsum(sizes) - sizes
+    vocabulary, place = np.unique(np.concatenate(held), return_inverse=True)
+    present = np.zeros(len(vocabulary), np.uint8)
+    left, right = [], []
+    for node, value in zip(others["node"].to_numpy(), others["held"], strict=True):
+        values = np.frombuffer(value.as_py(), np.uint64)
+        at = np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)
+        at = at[vocabulary[at] == values]
+        present[at] = 1
+        shared = np.add.reduceat(present[place], starts, dtype=np.int64)
+        present[at] = 0
+        near = nodes[100 * shared >= percent * (sizes + len(values) - shared)]
+        left.append(near)
+        right.append(np.full(len(near), node))
+    return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+
+def _block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between members of a bucket and those outside the bucket's main component.
+
+    ``members`` has ``node``, its ``component`` and the ``main`` component of a bucket
+    it is in.  Buckets with one main component are searched together.  Sets of
+    linked texts differ little in size, so a text meets only its own size class and
+    the two beside it.  Both sides are dealt into blocks of bounded size, and each
+    pair of blocks is one group: a task holds two blocks, never a whole bucket.
+    """
+    members = members.select("main", "node", (F.col("component") != F.col("main")).alias("apart")).distinct().join(sets, "node")
+    # a little wider than the largest ratio of sizes, so that rounding can't part linked sets by two classes
+    members = members.withColumn("size_class", F.floor(F.log(F.length("held") / 8) / math.log(101 / percent)))
+    asked = members.where("apart").withColumn("size_class", F.explode(F.array(*(F.col("size_class") + step for step in (-1, 0, 1)))))
+    sides = members.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True))).drop("apart")
+    blocks = sides.groupBy("main", "size_class").agg(*(
+        F.ceil(F.sum(F.when(side, F.length("held"))) / BLOCK_BYTES).alias(name)
+        for name, side in (("asked_blocks", F.col("asked")), ("other_blocks", ~F.col("asked"))))).dropna()
+    own, across = (F.when(F.col("asked"), F.col(one)).otherwise(F.col(two)) for one, two in (
+        ("asked_blocks", "other_blocks"), ("other_blocks", "asked_blocks")))
+    dealt = sides.join(blocks, ["main", "size_class"]).select(
+        "main", "size_class", "node", "held", "asked", F.pmod(F.xxhash64("node"), own).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), across - 1)).alias("across"))
+    dealt = dealt.select(
+        "main", "size_class", "node", "held", "asked",
+        F.when(F.col("asked"), F.col("own")).otherwise(F.col("across")).alias("asked_block"),
+        F.when(F.col("asked"), F.col("across")).otherwise(F.col("own")).alias("other_block"))
+
+    def linked(block: pa.Table) -> pa.Table:
+        return _linked_in_block(block, percent)
+
+    return dealt.groupBy("main", "size_class", "asked_block", "other_block").applyInArrow(linked, "a long, b long").where("a <> b")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Link documents whose shingle sets have at least ``percent`` % of their union in common.
 
@@ -132,9 +190,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     cost one comparison.  Nodes that share a band meet in a bucket.  There each is
     compared with the member that has most company, which is closest to the text
     that all were made from; the full sets decide.  Buckets that then still hold
-    several components are searched again: small ones pair by pair, and in larger
-    ones whatever stands outside the main component meets eight more members of each
-    of its buckets, picked by hash.
+    several components are searched again, without gaps: small ones pair by pair; in
+    larger ones whatever stands outside the main component is compared with all
+    members, block by block.
     """
     described = stage(
         docs.select("doc_id", "text").mapInArrow(
@@ -162,16 +220,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     mixed = labelled.groupBy("bucket").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.max(F.struct("company", "node", "component"))["component"].alias("main"),
-        F.array_distinct(F.array(*(F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))) for turn in range(MORE_HUBS)))).alias("hubs"),
     ).where("least <> most")
     open_ = stage(labelled.join(mixed.select("bucket", "main"), "bucket"), "open")
     few = open_.where(F.col("members") <= SMALL_BUCKET)
     one = few.select("bucket", F.col("node").alias("a"), F.col("component").alias("one"))
     two = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("two"))
-    apart = open_.where((F.col("members") > SMALL_BUCKET) & (F.col("component") != F.col("main")))
-    more = one.join(two, "bucket").where("one < two").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = more.unionByName(_with_hubs(apart, mixed.select("bucket", "hubs"))).distinct()
-    late = stage(_confirmed(more, sets, percent), "confirmed")
+    more = one.join(two, "bucket").where("one < two").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    many = open_.where(F.col("members") > SMALL_BUCKET)
+    late = stage(_confirmed(more, sets, percent).unionByName(_block_links(many, sets, percent)), "confirmed")
     if not late.isEmpty():
         found = components(links.unionByName(late))
 
