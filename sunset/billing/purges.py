@@ -103,19 +103,27 @@ def reading_plan(t: TableSet, as_of: datetime = AS_OF) -> Plan:
     return plan
 
 
-def community_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
-    """Retired communities no tenancy protects: ``contact_id``, ``last_updated_on``, ``contact_name``."""
-    lim = limit(CONTACT_YEARS, as_of)
+def retired_communities(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
+    """Communities marked Closed or named exactly ``ZY…`` that nobody updated for seven years."""
     marked = (F.col("contact_type_id") == CLOSED) | F.coalesce(
         name_starts_with("contact_name", RETIRED_PREFIX, ignore_case=False), F.lit(False)
     )
-    candidates = t["contact"].where(
-        (F.col("object_type_id") == COMMUNITY) & marked & (F.col("last_updated_on") < ts(lim))
+    return t["contact"].where(
+        (F.col("object_type_id") == COMMUNITY) & marked & (F.col("last_updated_on") < ts(limit(CONTACT_YEARS, as_of)))
     )
+
+
+def protecting_tenancies(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
+    """Tenancies in a community (``object_id``) that are open, have a zero end date or ended within seven years."""
     to = F.col("to_date")
-    guard = Guard(t["tenant"], "object_id",
-                  (F.col("object_type_id") == COMMUNITY) & (to.isNull() | is_zero_date(to) | (to >= ts(lim))))
-    return without_guards(candidates, "contact_id", [guard]).select("contact_id", "last_updated_on", "contact_name")
+    return t["tenant"].where(
+        (F.col("object_type_id") == COMMUNITY) & (to.isNull() | is_zero_date(to) | (to >= ts(limit(CONTACT_YEARS, as_of)))))
+
+
+def community_keys(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
+    """Retired communities no tenancy protects: ``contact_id``, ``last_updated_on``, ``contact_name``."""
+    guard = Guard(protecting_tenancies(t, as_of), "object_id")
+    return without_guards(retired_communities(t, as_of), "contact_id", [guard]).select("contact_id", "last_updated_on", "contact_name")
 
 
 def community_plan(t: TableSet, as_of: datetime = AS_OF, freeze: Freezer | None = None) -> Plan:

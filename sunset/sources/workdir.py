@@ -21,14 +21,12 @@ SETTING = "spark.checkpoint.dir"
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder, the same for every session with the same setting."""
-    root = spark.conf.get(SETTING, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"{SETTING} is not set: jobs need a shared folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="sunset-work-")
-        spark.conf.set(SETTING, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    context, root = spark.sparkContext, spark.conf.get(SETTING, None)
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError(f"{SETTING} is not set: jobs need a shared folder that every executor can reach")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="sunset-work-"))
+    root = root or context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -47,3 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` was finished; a folder left by a stopped write doesn't count."""
     return exists(spark, f"{path}/_SUCCESS")
+
+
+def job_names(spark: SparkSession) -> list[str]:
+    """The jobs that have run folders here."""
+    root = f"{work_root(spark)}/sunset"
+    if not exists(spark, root):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return sorted(entry.getPath().getName() for entry in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place))

@@ -9,6 +9,7 @@ from importlib import resources
 
 import duckdb
 
+from sunset.billing.community_policy import POLICY_TABLES
 from sunset.billing.schema import TABLES
 
 
@@ -18,7 +19,7 @@ def billing_sql(name: str) -> str:
 
 def duck(base: str):
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, *(t for t in POLICY_TABLES if t not in TABLES)):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
 
