@@ -8,7 +8,9 @@ later job will actually find on storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from sunset.billing.schema import (
 from sunset.functions.dates import is_zero_date, ts
 from sunset.operators import cutoffs
 from sunset.operators.eligibility import matched
+from sunset.sources.tables import read_table, table_path
 from sunset.sources.workdir import new_run_dir
 
 # ---------------------------------------------------------------- staging
@@ -231,20 +234,33 @@ def check_schema(name: str, actual, declared) -> None:
                                  f"declared {f.dataType.simpleString()}")
 
 
+def check_files(spark: SparkSession, base: str, name: str) -> None:
+    """Check the schema of each file of a table: one may lack a column that the others have."""
+    path, declared = table_path(base, name), DECLARED[name]
+
+    def check(file: str) -> None:
+        found = spark.read.option("basePath", path).parquet(unquote(file)).schema
+        check_schema(f"{name}, file {file.rsplit('/', 1)[-1]}", found, declared)
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for _ in pool.map(check, spark.read.parquet(path).inputFiles()):
+            pass
+
+
 def ingest_retention_tables(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Read the twelve tables as declared, quarantine rows without a key, write clean copies.
 
-    Every schema is checked before anything is written.  Zero dates and all
+    The schema of every file is checked before anything is written.  Zero dates and all
     other values pass through unchanged.
     """
     _, folder = new_run_dir(spark, "ingest", run_id)
-    raw = {name: spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet") for name in TABLES}
     for name in TABLES:
-        check_schema(name, raw[name].schema, DECLARED[name])
+        check_files(spark, base, name)
+    raw = {name: read_table(spark, base, name, DECLARED[name]) for name in TABLES}
     result = None
     for name in TABLES:
         declared = DECLARED[name]
-        df = raw[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+        df = raw[name]
         key = F.col(declared.fields[0].name)
         df.where(key.isNull()).write.mode("overwrite").parquet(f"{folder}/quarantine/{name}")
         df.where(key.isNotNull()).write.mode("overwrite").parquet(f"{folder}/clean/{name}")

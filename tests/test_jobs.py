@@ -31,6 +31,19 @@ def test_ingest_fails_before_writing_on_a_missing_column(spark, scratch):
     assert not os.path.exists(out.replace("file:", ""))
 
 
+def test_ingest_checks_every_file(spark, scratch):
+    note = spark.read.parquet(f"{BASE}/note.parquet")
+    folder = _copy(spark, os.path.join(scratch, "one file"))
+    target = f"{folder}/note.parquet"
+    note.withColumn("object_type_id", F.col("object_type_id").cast("string")).write.mode("append").parquet(target)
+    with pytest.raises(jobs.SchemaMismatch, match="object_type_id is string"):
+        jobs.ingest_retention_tables(spark, folder)
+    note.write.mode("overwrite").parquet(target)
+    note.drop("note_id").write.mode("append").parquet(target)
+    with pytest.raises(jobs.SchemaMismatch, match="note_id is missing"):
+        jobs.ingest_retention_tables(spark, folder)
+
+
 def test_ingest_fails_on_an_unreadable_type(spark, scratch):
     broken = spark.read.parquet(f"{BASE}/email.parquet").withColumn("email_date", F.col("email_date").cast("string"))
     folder = _copy(spark, os.path.join(scratch, "badtype"), {"email": broken})
