@@ -18,13 +18,14 @@ KINDS = ("assign", "access", "hex", "random")
 #: Strings that are tested for randomness.
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 
-#: Encodings by the characters that occur: their symbols in order, the first that fits counts.
+#: Encodings by the characters that occur: their letters and digits in order, the first that fits counts.
+#: The last stands for base62 and both forms of base64: in all three, letters and digits are equally frequent.
 ENCODINGS = {
     r"^[0-9a-f]+$": "0123456789abcdef",
     r"^[0-9A-F]+$": "0123456789ABCDEF",
     r"^[A-Z0-9]+$": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     r"^[a-z0-9]+$": "0123456789abcdefghijklmnopqrstuvwxyz",
-    r"": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
+    r"": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
 }
 
 #: Share of random strings that may be among those dismissed as ordinary text.
@@ -67,7 +68,10 @@ def _randomness(part: Column) -> Column:
 
     The tests: are the symbols equally frequent (chi-squared), do symbols above and
     below the alphabet's middle alternate as often as by chance (runs), and is a
-    symbol independent of the one before (serial correlation).
+    symbol independent of the one before (serial correlation).  They look at letters and
+    digits only, so it doesn't matter which other symbols the encoding has, or whether a
+    key has a prefix or a frame of dashes.  If there are other symbols, a fourth test
+    asks whether they are more than base64 has, as between the words of a path.
     """
     symbols = F.lit(ENCODINGS[""])
     for pattern, alphabet in reversed([e for e in ENCODINGS.items() if e[0]]):
@@ -77,8 +81,10 @@ def _randomness(part: Column) -> Column:
         codes = F.transform(F.split(part, ""), lambda c: F.instr(alphabet, c).cast("double") - 1)
         return F.struct(F.filter(codes, lambda c: c >= 0).alias("codes"), F.length(alphabet).cast("double").alias("size"))
 
-    mixed = part.rlike("[0-9]") & part.rlike("[A-Za-z]")
-    return F.when(mixed, _bound(_bound(symbols, coded), lambda x: _bound(_tests(x["codes"], x["size"]), _combined)))
+    mixed, others = part.rlike("[0-9]") & part.rlike("[A-Za-z]"), F.length(F.regexp_replace(part, "[A-Za-z0-9]", ""))
+    tested = _bound(_bound(symbols, coded), lambda x: _bound(_tests(x["codes"], x["size"]), _combined))
+    crowded = _upper_tail(2 * (F.sqrt(others - F.lit(0.5)) - F.sqrt(F.length(part) / 32)))  # 2 of base64's 64 symbols
+    return F.when(mixed & (others > 0), _bound(tested * F.greatest(crowded, F.lit(1e-90)), lambda p: p * (1 - F.ln(p)))).when(mixed, tested)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -120,9 +126,8 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
     are tested for randomness.  Most are ordinary text and get a tiny p-value.  They
     are dismissed by the rule of Benjamini and Hochberg over all strings of all rows, so
     that at most ``FALSE_DISMISSALS`` of the dismissed are random; the rest are
-    secrets.  Longer strings carry more evidence, so a p-value is divided by the string's
-    length relative to the shortest that is tested.  The rule needs counts of p-values
-    in fixed steps only, so it costs one small aggregation at any size.
+    secrets.  A random string is as likely to be kept at any length.  The rule needs counts
+    of p-values in fixed steps only, so it costs one small aggregation at any size.
     """
     text = F.coalesce("text", F.lit(""))
     assign = F.filter(_spans(text, ASSIGN, 0, 2), lambda s: s["value"] >= 6)
@@ -132,7 +137,7 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
     others = F.filter("_others", lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     weighed = F.transform(others, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank"),
-        F.least(F.lit(STEPS * POWERS), F.floor(-STEPS * F.log10(F.greatest(_randomness(s["part"]) * 24 / F.length(s["part"]), F.lit(1e-300))))).alias("step")))
+        F.least(F.lit(STEPS * POWERS), F.floor(-STEPS * F.log10(F.greatest(_randomness(s["part"]), F.lit(1e-300))))).alias("step")))
     found = stage(found.withColumn("_others", F.filter(weighed, lambda s: s["step"].isNotNull())), "secrets")
 
     counts = found.select(F.explode("_others.step").alias("step")).groupBy("step").count().collect()  # one row for each step at most
