@@ -17,6 +17,9 @@ EQUAL, WINDOW = 12, 14
 #: Shorter items must be there whole: so many words can be replaced from so many words on.
 REPLACED = {11: 2, 6: 1, 1: 0}
 
+#: A document is dropped only for items of at least so many words: shorter ones occur by chance.
+LEAST_DROPPED = 8
+
 #: Benchmarks with up to this many seeds (about 30 bytes each, and the item's words) go to every executor.
 BROADCAST_SEEDS = 1_000_000
 
@@ -58,7 +61,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns
     are ignored.  Returns a row for each text and item: ``doc_id``, ``item_id``, ``equal_words``
     (the most equal words among 14 in a row), ``text_key`` (a hash of the text, which stands
-    for it where ids are null or repeated).
+    for it where ids are null or repeated) and ``passage_words`` (14, or the words of a shorter item).
 
     Words are compared without case and punctuation.  Fixed masks skip some words of each
     run of eleven, so a replaced word leaves other runs intact.  Where a text and an item
@@ -96,14 +99,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         laid.select("doc_id", "text_key", "item_id", "window", "replaced", F.array_max(windows).alias("equal_words"))
         .where(F.col("equal_words") >= F.col("window") - F.col("replaced"))
-        .groupBy("doc_id", "text_key", "item_id").agg(F.max("equal_words").alias("equal_words"))
-        .select("doc_id", "item_id", "equal_words", "text_key")
+        .groupBy("doc_id", "text_key", "item_id").agg(F.max("equal_words").alias("equal_words"), F.max("window").alias("passage_words"))
+        .select("doc_id", "item_id", "equal_words", "text_key", "passage_words")
     )
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text shares no passage with the benchmark, with all their columns."""
-    shared = benchmark_overlaps(docs, benchmark).select(F.col("text_key").alias("_text_key")).distinct()
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_DROPPED) -> DataFrame:
+    """The rows of ``docs`` whose text shares no passage with the benchmark, with all their columns.
+
+    Items of fewer than ``least_words`` words drop nothing: clean texts hold them by chance.
+    """
+    long = benchmark.where(F.size(_tokens(F.col("text"))) >= least_words)
+    shared = benchmark_overlaps(docs, long).select(F.col("text_key").alias("_text_key")).distinct()
     return docs.join(shared, F.xxhash64(docs["text"]) == shared["_text_key"], "left_anti")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -109,12 +110,26 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     limits = docs.agg(F.percentile_approx(place, [n / ranges for n in range(1, ranges)] or [0.5], 100 * ranges)).first()[0] or []
-    part = F.size(F.filter(F.array(*map(F.lit, sorted(set(limits)))), lambda limit: limit >= place)) if limits else F.lit(0)
-    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"), part.alias("part"))
-    firsts = sorted(map(tuple, placed.groupBy("part").agg(F.max("place")).collect()))  # one for each range
-    before = F.lit(None).cast("int")
-    for n, (_, first) in enumerate(firsts):
-        before = F.when(F.col("place") == first, firsts[n - 1][0]).otherwise(before)
+    limits = np.unique(np.array(limits, dtype=np.int64))
+
+    @F.pandas_udf("int")
+    def part_of(places: pd.Series) -> pd.Series:
+        """The range of each place; ranges count from the highest places down."""
+        return pd.Series(len(limits) - np.searchsorted(limits, places.to_numpy()))
+
+    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"), part_of(place).alias("part"))
+    ranged = docs.select(place.alias("place")).select("place", part_of("place").alias("part"))
+    firsts = sorted(map(tuple, ranged.groupBy("part").agg(F.max("place")).collect()))  # one for each range
+    parts, heads = (np.array(column, dtype=np.int64) for column in (zip(*firsts, strict=True) if firsts else ((), ())))
+
+    @F.pandas_udf("int")
+    def part_before(places: pd.Series) -> pd.Series:
+        """The range before, for the first place of a range; null for other places."""
+        at = len(heads) - 1 - np.searchsorted(heads[::-1], places.to_numpy())
+        return pd.Series(parts[at - 1], dtype="Int32").where(heads[at] == places.to_numpy())
+
+    before = F.col("before")
+    placed = placed.withColumn("before", part_before("place"))
     own, copy = F.struct("part", F.lit(False).alias("copy")), F.struct(before.alias("part"), F.lit(True).alias("copy"))
     sent = placed.select("doc_id", "text", "place", F.explode(F.when(before.isNull(), F.array(own)).otherwise(F.array(own, copy))).alias("to"))
     dealt = sent.select("doc_id", "text", "place", "to.part", "to.copy").repartition(ranges, "part")

@@ -9,11 +9,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sunset.llm import words
 from sunset.llm.components import components
-from sunset.llm.staging import stage
+from sunset.llm.staging import stage, unused_name
 from sunset.sources import read_table
 
 #: 40 bands of 5 coordinates: two sets with a resemblance of 0.8 share no band once in ten million times.
@@ -84,8 +84,8 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: in
             keys = band_keys(sketch(values, bounds, bands * rows), bands, rows).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * bands, pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, len(counts)), pa.array(counts), pa.array(node, mask=counts == 0), lists],
-                ["doc_id", "n_shingles", "node", "bands"])
+                [batch.column(0).slice(start, len(counts)), batch.column(2).slice(start, len(counts)), pa.array(counts), pa.array(node, mask=counts == 0), lists],
+                ["doc_id", "text_key", "n_shingles", "node", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -174,17 +174,22 @@ def _block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return dealt.groupBy("main", "size_class", "asked_block", "other_block").applyInArrow(linked, "a long, b long").where("a <> b")
 
 
+def _first_row() -> Column:
+    """The least ``doc_id`` of a group and the key of its text; null ids come last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Link documents whose shingle sets have at least ``percent`` % of their union in common.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns for each
     row ``doc_id``, ``n_shingles`` (size of its set of distinct ``shingle_words``-word
     shingles), ``component_id`` (the smallest doc_id that links reach, itself
-    included) and ``kept`` (it is that document).
+    included), ``kept`` (it is that document), ``text_key`` (a hash of the text) and
+    ``group_key`` (equal for linked texts also where ids are null or repeated, null without words).
 
     A text with fewer words than a shingle is one shingle; a null text or one without
-    words has none and links with nothing.  Rows that repeat a doc_id are kept or
-    dropped together.  A null doc_id never stands for its group if another is there.
+    words has none and links with nothing.  A null doc_id never stands for its group if another is there.
 
     Documents with equal sets become one node first, so thousands of exact copies
     cost one comparison.  Nodes that share a band meet in a bucket.  There each is
@@ -195,19 +200,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members, block by block.
     """
     described = stage(
-        docs.select("doc_id", "text").mapInArrow(
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
             partial(_describe, size=shingle_words, bands=bands, rows=rows),
-            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>"),
+            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, node long, bands array<long>"),
         "sketches")
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    placed = stage(nodes.select("node", "first_id", F.explode("bands").alias("bucket")), "bands")
+    nodes = described.where("node is not null").groupBy("node").agg(_first_row().alias("first"), F.first("bands").alias("bands"))
+    placed = stage(nodes.select("node", F.explode("bands").alias("bucket")), "bands")
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    placed = stage(placed.join(shared, "bucket"), "buckets").drop("first_id")
+    placed = stage(placed.join(shared, "bucket"), "buckets")
     company = placed.groupBy("node").agg(F.sum("members").alias("company"))
     # one text for each node in a shared bucket: the full sets are needed for these alone
-    wanted = nodes.select("node", F.col("first_id").alias("doc_id")).join(company, "node").select("doc_id")
+    wanted = nodes.select("node", "first").join(company, "node").select("first.doc_id", "first.text_key")
+    texts = docs.select("doc_id", "text")
     sets = stage(
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+        texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (F.xxhash64(texts["text"]) == wanted["text_key"]), "left_semi").select("text")
         .mapInArrow(partial(_shingle_sets, size=shingle_words), "node long, held binary").dropDuplicates(["node"]),
         "sets")
 
@@ -231,15 +237,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     if not late.isEmpty():
         found = components(links.unionByName(late))
 
-    grouped = nodes.select("node", "first_id").join(found, "node")
+    grouped = nodes.select("node", F.col("first.doc_id").alias("first_id")).join(found, "node")
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("node", "component_id")
+    named = grouped.join(least, "component").select("node", "component", "component_id")
     alone = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    named = alone.join(named, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    named = alone.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("group_key"), F.coalesce("component_id", "first_id").alias("component_id"))
     return (
-        described.select("doc_id", "n_shingles", "node").join(named, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        described.select("doc_id", "n_shingles", "text_key", "node").join(named, "node", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "group_key")
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key", "group_key")
     )
 
 
@@ -250,13 +256,26 @@ def _with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates (five-word shingles, 80 % in common), with all columns.
+    """One row of each group of near duplicates (five-word shingles, 80 % in common), with all columns.
 
-    Rows with one id stay or go together.
+    It is the row with the smallest doc_id, and of several texts with that id the one with the smaller
+    hash.  Of rows that repeat both id and text any one stays.  Rows without words all stay.
     """
-    groups = near_duplicates(docs)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    rows = stage(near_duplicates(docs).where("group_key is not null").groupBy("group_key", "doc_id", "text_key").agg(F.count("*").alias("copies")), "groups")
+    first = rows.groupBy("group_key").agg(_first_row().alias("first"))
+    dropped = rows.join(first, "group_key").where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))))
+    kept = _with_keys(docs, dropped, "left_anti")
+    repeated = rows.where("copies > 1")
+    if repeated.isEmpty():
+        return kept
+    key = unused_name(docs, "text_key")
+    once = _with_keys(kept, repeated, "left_semi").withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key)
+    return _with_keys(kept, repeated, "left_anti").unionByName(once)
+
+
+def _with_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose id and text are (``left_semi``) or are not (``left_anti``) among ``keys``."""
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"]), how)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,8 +116,8 @@ def _combined(product: Column) -> Column:
     return product * (1 + half + half * half / 2)
 
 
-def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Find credentials in every text; returns the columns ``keep`` and ``secrets``.
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """Find credentials in every text; returns ``doc_id`` and ``secrets``.
 
     ``secrets`` lists spans by start and then kind: ``start`` and ``end`` (code points, end
     exclusive), ``rank`` (the kind's place in ``KINDS``).  A null text has none.
@@ -129,11 +129,16 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
     secrets.  A random string is as likely to be kept at any length.  The rule needs counts
     of p-values in fixed steps only, so it costs one small aggregation at any size.
     """
+    return _with_secrets(docs, ["doc_id"]).select("row.doc_id", "secrets")
+
+
+def _with_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` in one column ``row``, where their names can't clash with others, and ``secrets``."""
     text = F.coalesce("text", F.lit(""))
     assign = F.filter(_spans(text, ASSIGN, 0, 2), lambda s: s["value"] >= 6)
     known = F.array_sort(F.transform(F.concat(assign, _spans(text, ACCESS, 1), _spans(text, HEX, 2)),
                                      lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank"))))
-    found = docs.select(*keep, known.alias("_known"), _spans(text, CANDIDATE, 3).alias("_others"))
+    found = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), known.alias("_known"), _spans(text, CANDIDATE, 3).alias("_others"))
     others = F.filter("_others", lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     weighed = F.transform(others, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank"),
@@ -147,26 +152,26 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
         if 10 ** (-c["step"] / STEPS) * total <= FALSE_DISMISSALS * below:
             cutoff = c["step"]
     random = F.transform(F.filter("_others", lambda s: s["step"] < cutoff), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank")))
-    return found.select(*keep, F.array_sort(F.concat("_known", random)).alias("secrets"))
+    return found.select("row", F.array_sort(F.concat("_known", random)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace each credential in ``text`` by ``mark`` and set ``n_chars`` anew; no row is lost."""
     columns = docs.columns
-    found = find_secrets(docs, tuple(columns))
+    found, text = _with_secrets(docs, columns), F.col("row.text")
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         new = F.struct(span["end"].alias("at"), F.concat(state["done"], gap, F.lit(mark)).alias("done"))
         longer = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done"))
         return F.when(span["start"] >= state["at"], new).otherwise(longer)
 
     whole = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), step,
-                        lambda s: F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+                        lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
     changed = F.size("secrets") > 0
-    new = found.withColumn("_text", F.when(changed, whole).otherwise(F.col("text")))
-    values = {"text": F.col("_text"), "n_chars": F.when(changed, F.length("_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType) if "n_chars" in columns else None}
-    return new.select(*(values[c].alias(c) if c in values else F.col(c) for c in columns))
+    new = found.withColumn("_text", F.when(changed, whole).otherwise(text))
+    values = {"text": F.col("_text"), "n_chars": F.when(changed, F.length("_text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType) if "n_chars" in columns else None}
+    return new.select(*(values[c].alias(c) if c in values else F.col(f"row.`{c}`") for c in columns))
 
 
 def _written(spans: Column) -> Column:

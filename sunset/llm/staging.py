@@ -16,3 +16,11 @@ def stage(frame: DataFrame, name: str) -> DataFrame:
     _, folder = new_run_dir(frame.sparkSession, f"llm/{name}")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``frame`` has."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
