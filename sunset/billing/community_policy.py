@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunset.billing.common import limit
-from sunset.billing.purges import COMMUNITY_LINKS, protecting_tenancies, retired_communities
+from sunset.billing.purges import COMMUNITY_LINKS, about, protecting_tenancies, retired_communities
 from sunset.billing.schema import AS_OF, CONTACT_YEARS, KEY
 from sunset.functions.dates import ts
 from sunset.plans.cascade import cascade, deletion_stages
@@ -51,7 +51,7 @@ def kept_by_guard(run: PurgeRun) -> DataFrame:
 def community_policy_run(spark: SparkSession, t: TableSet, as_of: datetime = AS_OF,
                          run_id: str | None = None) -> tuple[PurgeRun, DataFrame]:
     """Run the full community policy; returns the run and its counts per table."""
-    run = PurgeRun(spark, "community_policy", t, deletion_stages(POLICY_LINKS, POLICY_TABLES), run_id, max_pct=None)
+    run = PurgeRun(spark, "community_policy", t, deletion_stages(POLICY_LINKS, POLICY_TABLES), run_id, max_pct=None, about=about(t, as_of) if isinstance(t, TableSet) else None)
     candidates = retired_communities(t, as_of)
     if not committed(spark, run.path("guarded")):
         guarded_communities(t, candidates, as_of).write.mode("overwrite").parquet(run.path("guarded"))

@@ -29,10 +29,8 @@ from pyspark.sql import functions as F
 from sunset.billing.common import limit
 from sunset.billing.lines import own_date
 from sunset.billing.purges import ACCOUNT_LINKS, account_keys, community_keys
-from sunset.billing.readings import purge_keys
 from sunset.billing.schema import ACCOUNT, AS_OF, CONTACT_YEARS, KEY, LINE_YEARS, LINKS, TABLES
 from sunset.functions.dates import ts
-from sunset.operators import graph
 from sunset.operators.eligibility import not_in_fail_safe, older_than
 from sunset.plans.cascade import cascade, deletion_stages
 from sunset.plans.engine import Plan, PurgeRun
@@ -42,15 +40,6 @@ from sunset.sources.tables import TableSet
 
 # ---------------------------------------------------------------- holds
 
-def legal_holds(attrs: DataFrame, attr_types: DataFrame, type_name: str = "Legal Hold",
-                unit: str = "logical_unit_id", type_id: str = "logical_unit_attribute_type_id",
-                type_label: str = "logical_unit_attribute_type", value: str = "val_integer") -> DataFrame:
-    """Distinct units whose attribute named ``type_name`` equals 1."""
-    ids = attr_types.where(F.col(type_label) == type_name).select(F.col(type_id).alias("__tid"))
-    rows = attrs.where(F.col(value) == 1)
-    return rows.join(ids, rows[type_id] == ids["__tid"], "left_semi").select(unit).distinct()
-
-
 def expired_lines_except_held(lines: DataFrame, holds: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Invoice lines over five years old whose invoice is not on hold.
 
@@ -135,37 +124,6 @@ def full_account_cascade(spark: SparkSession, core: TableSet, side: Mapping[str,
     return _run(spark, "full_account_cascade", tables, plan, FULL_ACCOUNT_ORDER, names, run=run)
 
 
-def unit_cascade(spark: SparkSession, core: TableSet, units: DataFrame, attrs: DataFrame, attr_types: DataFrame,
-                 as_of: datetime = AS_OF) -> DataFrame:
-    """Retired communities' unit trees with their attributes and readings, minus trees that something needs.
-
-    Roots are the metering units of the communities the community purge
-    deletes.  A tree is kept whole when any unit in it has a legal hold, a bill,
-    or a reading that must stay (recent or billed), so no kept row names a deleted unit.
-    """
-    roots = community_keys(core, as_of).join(
-        core["contact"].select("contact_id", F.col("object_id").alias("logical_unit_id")), "contact_id"
-    ).where(F.col("logical_unit_id").isNotNull()).select("logical_unit_id").distinct()
-    trees = graph.descendants(units, roots, "logical_unit_id", "logical_unit_parent_id")
-    held = legal_holds(attrs, attr_types).select(F.col("logical_unit_id").alias("node"))
-    old = purge_keys(core["reading"], core["sm_usage"], as_of)
-    kept = core["reading"].join(old.select("reading_id"), "reading_id", "left_anti")
-    for needed in (kept, core["sm_bill"]):
-        held = held.unionByName(needed.where("logical_unit_id is not null").select(F.col("logical_unit_id").alias("node")).distinct())
-    held_roots = trees.join(held, "node", "left_semi").select("root").distinct()
-    in_held = trees.join(held_roots, "root", "left_semi").select("node").distinct()
-    doomed = trees.select("node").distinct().join(in_held, "node", "left_anti").select(
-        F.col("node").alias("logical_unit_id"))
-    readings = old.join(doomed, "logical_unit_id", "left_semi").select("reading_id")
-    tables = {"community_logical_unit": units, "community_logical_unit_attribute": attrs, "reading": core["reading"]}
-    plan = Plan()
-    plan.add("reading", "reading_id", readings)
-    plan.add("community_logical_unit_attribute", "logical_unit_id", doomed)
-    plan.add("community_logical_unit", "logical_unit_id", doomed)
-    order = ("reading", "community_logical_unit_attribute", "community_logical_unit")
-    return _run(spark, "unit_cascade", tables, plan, order, order)
-
-
 class AgeLimit(NamedTuple):
     df: DataFrame
     key: str
@@ -190,17 +148,6 @@ def age_limit_purge(spark: SparkSession, tables: Mapping[str, AgeLimit], as_of:
 
 # ---------------------------------------------------------------- profiles
 
-def hierarchy_profile(units: DataFrame, unit: str = "logical_unit_id",
-                      parent: str = "logical_unit_parent_id") -> DataFrame:
-    """Among units with a parent: how many, how many distinct parents, and their ID range."""
-    return units.where(F.col(parent).isNotNull()).agg(
-        F.count(F.lit(1)).cast("long").alias("child_units"),
-        F.count_distinct(parent).cast("long").alias("parent_units"),
-        F.min(unit).alias("min_child_id"),
-        F.max(unit).alias("max_child_id"),
-    ).select(F.lit("logical_unit_hierarchy").alias("relationship_type"), "*")
-
-
 def old_batch_dependents(batch: DataFrame, batch_type: DataFrame, contact_batch: DataFrame,
                          batch_detail: DataFrame, as_of: datetime = AS_OF, n: int = 100) -> DataFrame:
     """The first ``n`` batches (by ID) of a known type created over seven years ago, with dependent counts.

@@ -34,7 +34,7 @@ from sunset.functions.dates import is_zero_date, ts
 from sunset.operators import cutoffs
 from sunset.operators.eligibility import matched
 from sunset.sources.tables import read_table, table_path
-from sunset.sources.workdir import new_run_dir
+from sunset.sources.workdir import is_folder, new_run_dir
 
 # ---------------------------------------------------------------- staging
 
@@ -237,9 +237,10 @@ def check_schema(name: str, actual, declared) -> None:
 def check_files(spark: SparkSession, base: str, name: str) -> None:
     """Check the schema of each file of a table: one may lack a column that the others have."""
     path, declared = table_path(base, name), DECLARED[name]
+    reader = {"basePath": path} if is_folder(spark, path) else {}
 
     def check(file: str) -> None:
-        found = spark.read.option("basePath", path).parquet(unquote(file)).schema
+        found = spark.read.options(**reader).parquet(unquote(file)).schema
         check_schema(f"{name}, file {file.rsplit('/', 1)[-1]}", found, declared)
 
     with ThreadPoolExecutor(max_workers=16) as pool:

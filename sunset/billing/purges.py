@@ -47,14 +47,13 @@ from sunset.billing.schema import (
     TENANT_CONTACT,
     VALID_FROM,
 )
-from sunset.billing.readings import id_range_batches
 from sunset.functions.dates import is_zero_date, ts
 from sunset.functions.numbers import pct
 from sunset.functions.text import name_starts_with
 from sunset.operators import cutoffs
 from sunset.operators.eligibility import Guard, without_guards
 from sunset.plans.cascade import Freezer, cascade, deletion_stages
-from sunset.plans.engine import CapExceeded, Plan, PurgeRun, cap_check, plan_counts
+from sunset.plans.engine import CapExceeded, Plan, PurgeRun, Slices, cap_check, plan_counts
 from sunset.sources.links import Link
 from sunset.sources.tables import TableSet
 
@@ -207,23 +206,30 @@ def combined_plan(t: TableSet, only: str = "all", as_of: datetime = AS_OF, run:
 
 # ---------------------------------------------------------------- jobs
 
-def _reading_ranges(spark: SparkSession, t: TableSet, keys: DataFrame, as_of: datetime,
-                    size: int = 10_000) -> tuple[int, DataFrame]:
+def about(t: TableSet, as_of: datetime) -> str:
+    """What a run is for: a run id can't be used again for another date or other tables."""
+    return f"{as_of:%Y-%m-%d %H:%M:%S} and the tables in {t.base}"
+
+
+def _reading_slices(t: TableSet, as_of: datetime, size: int = 10_000, group: str | None = None, steps: int | None = None) -> Slices:
+    """ID ranges from 1 to the highest ID of an old reading."""
     cut = cutoffs.last_expired(t["reading"], "reading_id", "date_imported", limit(READING_YEARS, as_of))
-    cutoff = int(cut.first()["cutoff_id"])
-    return cutoff, id_range_batches(spark, keys, "reading_id", 1, cutoff, size)
+    return Slices(1, int(cut.first()["cutoff_id"]), size, group, steps)
 
 
 def reading_purge(spark: SparkSession, t: TableSet, as_of: datetime = AS_OF, run_id: str | None = None,
-                  execute: bool = True, size: int = 10_000) -> tuple[PurgeRun, DataFrame]:
-    """Run the reading purge; returns the run and its one-row summary."""
-    run = PurgeRun(spark, "reading_purge", t, DELETE_ORDER, run_id, max_pct=None)
-    plan = reading_plan(t, as_of)
-    frozen_for_ranges = run.freeze(plan) if execute else plan
-    cutoff, ranges = _reading_ranges(spark, t, frozen_for_ranges.tables["reading"].keys, as_of, size)
-    counts, _ = run.execute(frozen_for_ranges, ["reading"], execute, {"reading": ranges})
+                  execute: bool = True, size: int = 10_000, group: str | None = None, steps: int | None = None) -> tuple[PurgeRun, DataFrame]:
+    """Run the reading purge; returns the run and its one-row summary.
+
+    The table is written in steps of whole ID ranges, each logged when it is finished: one row for each range of
+    ``size`` IDs, or with ``group`` one for each of that column's values in a range that loses readings.  A
+    restarted run continues with the first step that isn't logged.
+    """
+    run = PurgeRun(spark, "reading_purge", t, DELETE_ORDER, run_id, max_pct=None, about=about(t, as_of))
+    slices = _reading_slices(t, as_of, size, group, steps)
+    counts, _ = run.execute(reading_plan(t, as_of), ["reading"], execute, {"reading": slices})
     summary = counts.select(
-        "table_name", F.lit(cutoff).cast("long").alias("cutoff_id"), "rows_before", "rows_deleted", "rows_after"
+        "table_name", F.lit(slices.end).cast("long").alias("cutoff_id"), "rows_before", "rows_deleted", "rows_after"
     )
     return run, summary
 
@@ -235,11 +241,18 @@ def reading_purge_job(spark: SparkSession, base: str, as_of: datetime = AS_OF, r
     return summary
 
 
+def reading_purge_by_unit_batches(spark: SparkSession, base: str, as_of: datetime = AS_OF, run_id: str | None = None,
+                                  steps: int | None = None) -> DataFrame:
+    """Run the reading purge in slices of one metering unit and one ID range; returns each slice that lost readings."""
+    run, _ = reading_purge(spark, billing_tables(spark, base), as_of, run_id, group="logical_unit_id", steps=steps)
+    return run.log().select(F.col("group_id").alias("logical_unit_id"), "batch_start", "batch_end", F.col("records_deleted").alias("rows_deleted"))
+
+
 def community_purge_job(spark: SparkSession, base: str, as_of: datetime = AS_OF, run_id: str | None = None,
                         execute: bool = True) -> DataFrame:
     """Delete retired communities no tenancy protects, with their tenancies, notes and emails."""
     t = billing_tables(spark, base)
-    run = PurgeRun(spark, "community_purge", t, DELETE_ORDER, run_id, max_pct=None)
+    run = PurgeRun(spark, "community_purge", t, DELETE_ORDER, run_id, max_pct=None, about=about(t, as_of))
     plan = community_plan(t, as_of, run.freezer("communities") if execute else None)
     counts, _ = run.execute(plan, COMMUNITY_TABLES, execute)
     return counts
@@ -249,7 +262,7 @@ def account_purge_job(spark: SparkSession, base: str, as_of: datetime = AS_OF, r
                       execute: bool = True, max_pct: float = MAX_DELETE_PCT) -> DataFrame:
     """Delete accounts inactive for seven years with everything they own, capped at ``max_pct`` per table."""
     t = billing_tables(spark, base)
-    run = PurgeRun(spark, "account_purge", t, DELETE_ORDER, run_id, max_pct=max_pct)
+    run = PurgeRun(spark, "account_purge", t, DELETE_ORDER, run_id, max_pct=max_pct, about=about(t, as_of))
     plan = account_plan(t, as_of, run.freezer("accounts") if execute else None)
     counts, refused = run.execute(plan, ACCOUNT_TABLES, execute)
     if refused:
@@ -266,7 +279,7 @@ def invoice_line_purge_job(spark: SparkSession, base: str, as_of: datetime = AS_
                            execute: bool = True) -> DataFrame:
     """Delete subscription lines, then invoice lines, whose invoice's bills all fell due over five years ago."""
     t = billing_tables(spark, base)
-    run = PurgeRun(spark, "invoice_line_purge", t, DELETE_ORDER, run_id, max_pct=None)
+    run = PurgeRun(spark, "invoice_line_purge", t, DELETE_ORDER, run_id, max_pct=None, about=about(t, as_of))
     counts, _ = run.execute(line_plan(t, as_of), ["invoice_detail", "subscription_invoice_detail"], execute)
     return counts.join(line_cutoffs(t, as_of), "table_name").select(
         "table_name", "cutoff_id", "rows_before", "rows_deleted", "rows_after"
@@ -301,7 +314,7 @@ def cleanup_run(spark: SparkSession, base: str, only: str = "all", as_of: dateti
     phase looks for it, so it is deleted and counted once.
     """
     t = billing_tables(spark, base)
-    run = PurgeRun(spark, "cleanup", t, DELETE_ORDER, run_id, max_pct=max_pct)
+    run = PurgeRun(spark, "cleanup", t, DELETE_ORDER, run_id, max_pct=max_pct, about=about(t, as_of))
     rules = {"readings": reading_plan, "communities": community_plan, "accounts": account_plan}
     if only != "all" and only not in rules:
         raise ValueError(f"unknown target {only!r}; expected all, readings, communities or accounts")
@@ -320,12 +333,9 @@ def cleanup_run(spark: SparkSession, base: str, only: str = "all", as_of: dateti
     deleted = {name: 0 for name in ALL_TABLES}
     for name, plan in plans.items():
         phase = PurgeRun(spark, "cleanup", current, DELETE_ORDER, f"{run.run_id}/{name}", max_pct=None)
-        ranges = None
-        if "reading" in plan.tables:
-            _, r = _reading_ranges(spark, t, plan.tables["reading"].keys, as_of)
-            ranges = {"reading": r}
+        slices = {"reading": _reading_slices(t, as_of)} if "reading" in plan.tables else None
         touched = [tbl for stage in DELETE_ORDER for tbl in stage if tbl in plan.tables]
-        counts, _ = phase.execute(plan, touched, True, ranges)
+        counts, _ = phase.execute(plan, touched, True, slices)
         for row in counts.collect():
             deleted[row.table_name] += row.rows_deleted
         written = phase.written_tables()

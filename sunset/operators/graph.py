@@ -115,3 +115,24 @@ def descendants(edges: DataFrame, roots: DataFrame, node: str = "id", parent: st
         found = found.unionByName(step.withColumn("depth", F.lit(depth)))
         frontier = step
     return found
+
+
+def marked_ancestors(edges: DataFrame, marks: DataFrame, node: str = "id", parent: str = "parent_id") -> DataFrame:
+    """For every node, the marked nodes that its chain of parents leads to, itself included: ``node``, ``root``.
+
+    ``edges`` has each node with its parent, ``marks`` has a column ``node``.  Every round doubles
+    the steps that are known, so a tree of depth n takes about log n rounds.  Cycles end too: a
+    round that finds nothing new is the last, since longer steps are made of shorter ones.  A marked node
+    counts even if it has no row in ``edges``.
+    """
+    work_root(edges.sparkSession)
+    found = marks.select(F.col(node).alias("node"), F.col(node).alias("root")).where("node is not null").distinct().checkpoint()
+    steps = edges.select(F.col(node).alias("node"), F.col(parent).alias("above")).where("node <> above").distinct().checkpoint()
+    count = found.count()
+    while True:
+        reached = steps.join(found.select(F.col("node").alias("above"), "root"), "above").select("node", "root")
+        found = found.unionByName(reached).distinct().checkpoint()
+        if (after := found.count()) == count:
+            return found
+        count = after
+        steps = steps.join(steps.select(F.col("node").alias("above"), F.col("above").alias("next")), "above").select("node", F.col("next").alias("above")).distinct().checkpoint()

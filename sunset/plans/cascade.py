@@ -127,6 +127,14 @@ def cascade(tables: Mapping[str, DataFrame], keys: Mapping[str, str], roots: Map
                 F.col(keys[link.parent]).alias("__parent_key")
             ).distinct()
             child = tables[link.child]
+            if link.own_type is not None:
+                # the key has two columns: ids of different types may be equal
+                parent = tables[link.parent]
+                owners = parent.join(parent_keys, parent[keys[link.parent]] == parent_keys["__parent_key"], "left_semi").select(
+                    F.col(keys[link.parent]).alias("__parent_key"), F.col(link.own_type).alias("__type")).distinct()
+                same = (child[link.child_col] == owners["__parent_key"]) & (child[link.type_col or link.own_type] == owners["__type"])
+                plan.add(link.child, keys[link.child], child.join(owners, same, "left_semi").select(keys[link.child]))
+                continue
             if link.type_id is not None:
                 child = child.where(F.col(link.type_col or "object_type_id") == link.type_id)
             hit = child.join(parent_keys, child[link.child_col] == parent_keys["__parent_key"], "left_semi")

@@ -12,8 +12,11 @@ session's shared checkpoint folder:
    any table would lose strictly more than ``max_pct`` percent.
 3. Per table, children before parents: **archive** the deleted rows,
    **write survivors** to a new location (never over the input), and
-   **log** the table.  A restarted run with the same id skips every table
-   its log already holds, so the unit of resumption is one table's write.
+   **log** the table as soon as it is written.  Of a table stored in many files
+   only those that lose rows are rewritten; the others stay where they are and
+   are named beside the new ones.  A large table can be cut into key ranges,
+   each written and logged on its own.  A restarted run with the same id skips
+   everything that its log already holds.
 4. **Verify**: no planned key survives and kept rows are all there.
 
 Every step is a semi or anti join against distinct keys.  Keys are
@@ -23,21 +26,31 @@ executor recomputes from the frozen keys, not from the eligibility logic.
 
 from __future__ import annotations
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sunset.sources.workdir import committed, exists, new_run_dir
+from sunset.sources.workdir import children, committed, exists, new_run_dir
 
 LOG_DDL = (
-    "run_id string, table_name string, batch_start long, batch_end long, records_deleted long, "
+    "run_id string, table_name string, batch_start long, batch_end long, group_id long, records_deleted long, "
     "rows_before long, rows_after long, deleted_at timestamp_ntz, execution_time_ms long"
 )
+
+# The time at which an executor evaluates a row, unlike current_timestamp(), which is one time for a whole query.
+NOW = "timestamp_millis(cast(java_method('java.lang.System', 'currentTimeMillis') as long))"
+
+# A sliced table is written in steps of about this many rows, and in at most this many steps.  Each step reads
+# the row groups that overlap its key range: all of them where keys are scattered, so the number is bounded.
+STEP_ROWS, MOST_STEPS = 20_000_000, 16
 COUNTS_DDL = "table_name string, rows_before long, rows_deleted long, rows_after long"
 
 
@@ -121,6 +134,20 @@ def cap_check(counts: DataFrame, max_pct: float) -> DataFrame:
     return flagged.crossJoin(verdict).withColumn("allowed", F.coalesce(F.col("__any"), F.lit(0)) == 0).drop("__any")
 
 
+class Slices(NamedTuple):
+    """How to cut the purge of a large table: by key ranges of ``width`` from ``start`` to ``end``.
+
+    Without ``group`` every range is logged, also those that lose nothing.  With it, each
+    range is cut further by that column's values, and what loses rows is logged.
+    """
+
+    start: int
+    end: int
+    width: int
+    group: str | None = None
+    steps: int | None = None
+
+
 class CapExceeded(RuntimeError):
     """A plan would delete more than the allowed share of some table."""
 
@@ -129,14 +156,46 @@ class VerificationFailed(RuntimeError):
     """Written survivors do not match the plan."""
 
 
+class RunMismatch(RuntimeError):
+    """A run id is used again for another date or other tables."""
+
+
+def _comparable(file: str) -> str:
+    """A file's address without the differences between Spark's ways to write it (``file:///a`` and ``file:/a``)."""
+    return re.sub("^([a-z0-9]+):/+", r"\1:/", unquote(file))
+
+
+def logged_parts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The finished parts of each table in a run folder: one, or one for each step of a sliced table."""
+    found = {table: [part for part in children(spark, f"{folder}/log/{table}") if committed(spark, f"{folder}/log/{table}/{part}")]
+             for table in children(spark, f"{folder}/log")}
+    return {table: parts for table, parts in found.items() if parts}
+
+
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The deletion log of a run folder."""
+    paths = [f"{folder}/log/{table}/{part}" for table, parts in logged_parts(spark, folder).items() for part in parts]
+    return spark.read.schema(LOG_DDL).parquet(*paths) if paths else spark.createDataFrame([], LOG_DDL)
+
+
+def read_half(spark: SparkSession, folder: str, kind: str, table: str, schema: StructType) -> DataFrame:
+    """What a run archived of a table, or kept of the files that it rewrote."""
+    split, half = f"{folder}/split/{table}", f"deleted={'true' if kind == 'archive' else 'false'}"
+    steps = [split] if committed(spark, split) else [f"{split}/{step}" for step in children(spark, split) if committed(spark, f"{split}/{step}")]
+    # A finished split has no folder for a half without rows.  What is there must be readable.
+    paths = [f"{step}/{half}" for step in steps if exists(spark, f"{step}/{half}")]
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 class PurgeRun:
     """One resumable run of a purge plan in its own folder."""
 
     def __init__(self, spark: SparkSession, job: str, tables: Mapping[str, DataFrame],
                  order: Sequence[str] | Sequence[Sequence[str]], run_id: str | None = None,
-                 max_pct: float | None = 50.0, parallel: int = 4):
+                 max_pct: float | None = 50.0, parallel: int = 4, about: str | None = None):
         """``order`` lists tables children first, or gives children-first stages of tables
-        that do not reference each other; tables of one stage are rewritten concurrently."""
+        that do not reference each other; tables of one stage are rewritten concurrently.
+        ``about`` says what the run is for; a restart must say the same."""
         self.spark = spark
         self.job = job
         self.tables = tables
@@ -145,6 +204,7 @@ class PurgeRun:
         self.parallel = parallel
         self.run_id, self.folder = new_run_dir(spark, job, run_id)
         self.max_pct = max_pct
+        self.about = about
 
     # ---------------------------------------------------------- locations
     def path(self, kind: str, table: str | None = None) -> str:
@@ -154,15 +214,23 @@ class PurgeRun:
         return f"{self.folder}/{kind}" + (f"/{table}" if table else "")
 
     def _read_half(self, kind: str, table: str) -> DataFrame:
-        path = self.path(kind, table)
-        # A finished split has no folder for a half without rows.  What is there must be readable.
-        if committed(self.spark, f"{self.folder}/split/{table}") and exists(self.spark, path):
-            return self.spark.read.parquet(path)
-        return self.spark.createDataFrame([], self.tables[table].schema)
+        return read_half(self.spark, self.folder, kind, table, self.tables[table].schema)
+
+    def _claim(self) -> None:
+        """Record what the run is for, or check it on a restart."""
+        if self.about is None:
+            return
+        path = self.path("about")
+        if not committed(self.spark, path):
+            self.spark.createDataFrame([(self.about,)], "about string").write.mode("overwrite").parquet(path)
+        elif (before := self.spark.read.parquet(path).first().about) != self.about:
+            raise RunMismatch(f"run {self.run_id} was started for {before}, not for {self.about}")
 
     # ---------------------------------------------------------- steps
     def freezer(self, part: str):
         """A cascade freezer writing each table's keys under ``plan_parts/<part>`` once (reused on restart)."""
+        self._claim()
+
         def write(table: str, key: str, keys: DataFrame) -> DataFrame:
             target = f"{self.folder}/plan_parts/{part}/{table}"
             if not committed(self.spark, target):
@@ -172,6 +240,7 @@ class PurgeRun:
 
     def freeze(self, plan: Plan) -> Plan:
         """Write every table's keys once (reusing them on restart) and return the frozen plan."""
+        self._claim()
         frozen = Plan()
         for tp in plan.ordered(self.order):
             if tp.frozen:
@@ -184,79 +253,140 @@ class PurgeRun:
         return frozen
 
     def log(self) -> DataFrame:
-        path = self.path("log")
-        if committed(self.spark, path):
-            return self.spark.read.parquet(path)
-        return self.spark.createDataFrame([], LOG_DDL)
+        return read_log(self.spark, self.folder)
 
     def written_tables(self) -> set[str]:
-        return {r.table_name for r in self.log().select("table_name").distinct().collect()}
-
-    def apply(self, frozen: Plan, range_logs: Mapping[str, DataFrame] | None = None,
+        """Tables that are written completely."""
+        return {table for table, parts in logged_parts(self.spark, self.folder).items() if len(parts) == len(self._steps(table))}
+
+    def _steps(self, table: str) -> list[tuple[int | None, int | None]]:
+        """The key ranges in which a table is written; both ends are open for one that isn't sliced."""
+        path = self.path("steps", table)
+        if not committed(self.spark, path):
+            return [(None, None)]
+        return sorted((tuple(r) for r in self.spark.read.parquet(path).collect()), key=lambda s: (s[0] is not None, s[0]))
+
+    def _cut(self, tp: TablePlan, slices: Slices, rows: int) -> list[tuple[int | None, int | None]]:
+        """Choose the steps of a sliced table once: with similar numbers of rows, each starting where a range starts."""
+        path = self.path("steps", tp.table)
+        if not committed(self.spark, path):
+            count = slices.steps or min(MOST_STEPS, rows // STEP_ROWS + 1)
+            inside = self.tables[tp.table].where(F.col(tp.key).between(slices.start, slices.end))
+            limits = inside.agg(F.percentile_approx(tp.key, [n / count for n in range(1, count)], 100 * count)).first()[0] if count > 1 else []
+            starts = sorted({slices.start + (limit - slices.start) // slices.width * slices.width for limit in limits or []} - {slices.start})
+            steps = list(zip([None, *starts], [*starts, None], strict=True))
+            self.spark.createDataFrame(steps, "low long, high long").coalesce(1).write.mode("overwrite").parquet(path)
+        return self._steps(tp.table)
+
+    def apply(self, frozen: Plan, slices: Mapping[str, Slices] | None = None,
               expected: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
-        """Archive, write survivors and log each planned table, skipping tables already logged.
+        """Archive, write survivors and log each planned table, skipping what is already logged.
 
         ``expected`` gives each table's (rows before, rows to delete) as
-        counted on the input; without it the written halves are counted.
+        counted on the input; without it they are counted here.
         """
-        done = self.written_tables()
+        done = logged_parts(self.spark, self.folder)
 
-        def one(tp: TablePlan) -> DataFrame:
-            started = time.perf_counter()
+        def one(tp: TablePlan) -> None:
+            sliced = (slices or {}).get(tp.table)
+            if sliced is None and tp.table in done:
+                return
             df = self.tables[tp.table]
-            split = f"{self.folder}/split/{tp.table}"
-            flag_deleted(df, tp).write.mode("overwrite").partitionBy("deleted").parquet(split)
-            if expected is not None and tp.table in expected:
-                before, archived = expected[tp.table]
-                kept = before - archived
-            else:
-                halves = {str(r.deleted).lower(): r["count"]
-                          for r in self.spark.read.parquet(split).groupBy("deleted").count().collect()}
-                archived, kept = halves.get("true", 0), halves.get("false", 0)
-            elapsed = int((time.perf_counter() - started) * 1000)
-            return self._log_rows(tp, archived, kept, elapsed, (range_logs or {}).get(tp.table))
+            before, gone = expected[tp.table] if expected and tp.table in expected else (df.count(), deleted_rows(df, tp).count())
+            if sliced is None:
+                self._write_table(tp, before, gone)
+                return
+            for n, (low, high) in enumerate(self._cut(tp, sliced, before)):
+                if f"{n:05}" not in done.get(tp.table, []):
+                    self._write_step(tp, sliced, n, low, high, before, gone)
 
         # Stage by stage, children first; the tables of one stage do not
         # reference each other, so their rewrites run as concurrent Spark jobs.
-        # A stage's tables are logged together once all of them are written;
-        # a table whose write finished but is not yet logged is simply
-        # rewritten on restart, with the same result.
         for stage in self.stages:
-            todo = [frozen.tables[t] for t in stage if t in frozen.tables and t not in done]
-            if not todo:
-                continue
-            if len(todo) == 1 or self.parallel <= 1:
-                rows = [one(tp) for tp in todo]
+            todo = [frozen.tables[t] for t in stage if t in frozen.tables]
+            if len(todo) <= 1 or self.parallel <= 1:
+                for tp in todo:
+                    one(tp)
             else:
                 with ThreadPoolExecutor(max_workers=min(self.parallel, len(todo))) as pool:
-                    rows = list(pool.map(one, todo))
-            batch = rows[0]
-            for r in rows[1:]:
-                batch = batch.unionByName(r)
-            batch.write.mode("append").parquet(self.path("log"))
+                    list(pool.map(one, todo))
         return self.log()
 
-    def _log_rows(self, tp: TablePlan, archived: int, kept: int, elapsed_ms: int,
-                  ranges: DataFrame | None) -> DataFrame:
-        """The deletion-log rows for one written table: one row, or one per logged ID range."""
-        now = datetime.now().replace(microsecond=0)
-        if ranges is None:
-            return self.spark.createDataFrame(
-                [(self.run_id, tp.table, None, None, archived, archived + kept, kept, now, elapsed_ms)], LOG_DDL
-            )
-        return ranges.select(
-            F.lit(self.run_id).alias("run_id"), F.lit(tp.table).alias("table_name"),
-            F.col("batch_start").cast("long"), F.col("batch_end").cast("long"),
-            F.col("rows").cast("long").alias("records_deleted"),
-            F.lit(archived + kept).cast("long").alias("rows_before"), F.lit(kept).cast("long").alias("rows_after"),
-            F.lit(now).cast("timestamp_ntz").alias("deleted_at"),
-            F.lit(elapsed_ms).cast("long").alias("execution_time_ms"),
-        )
+    def _write_table(self, tp: TablePlan, before: int, gone: int) -> None:
+        """Split the files that lose rows into archive and survivors, then log the table."""
+        started, df, split = time.perf_counter(), self.tables[tp.table], f"{self.folder}/split/{tp.table}"
+        files = self._files_to_rewrite(df, tp)
+        if files is not None:
+            self.spark.createDataFrame([(f,) for f in files], "file_path string").write.mode("overwrite").parquet(self.path("rewritten", tp.table))
+            df = df.where(F.col("_metadata.file_path").isin(files))
+        flag_deleted(df, tp).write.mode("overwrite").partitionBy("deleted").parquet(split)
+        row = self.spark.range(1).select(
+            F.lit(None).cast("long").alias("batch_start"), F.lit(None).cast("long").alias("batch_end"),
+            F.lit(None).cast("long").alias("group_id"), F.lit(gone).cast("long").alias("records_deleted"))
+        self._write_log(tp, "00000", row, before, gone, started)
+
+    def _files_to_rewrite(self, df: DataFrame, tp: TablePlan) -> list[str] | None:
+        """The files that hold planned keys, or None where most do or the table isn't read straight from several files."""
+        straight = df._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+        total = len(df.inputFiles()) if straight else 0
+        if total < 2:
+            return None
+        located = df.select(tp.key, F.col("_metadata.file_path").alias("__file"))
+        files = [r[0] for r in deleted_rows(located, tp).select("__file").distinct().collect()]
+        return files if 2 * len(files) <= total else None
+
+    def _write_step(self, tp: TablePlan, slices: Slices, n: int, low: int | None, high: int | None, before: int, gone: int) -> None:
+        """Split one key range of a table, then log its slices, each with the time at which it is logged."""
+        started, key = time.perf_counter(), F.col(tp.key)
+
+        def inside(rows: DataFrame) -> DataFrame:
+            above = rows if low is None else rows.where(key >= low)
+            # rows without a key, or beyond the ranges, are never deleted and go with the first and last step
+            return above if high is None else above.where((key < high) | key.isNull() if low is None else key < high)
+
+        part = f"{self.folder}/split/{tp.table}/step-{n:05}"
+        keys = TablePlan(tp.table, tp.key, inside(tp.keys), frozen=True)
+        flag_deleted(inside(self.tables[tp.table]), keys).write.mode("overwrite").partitionBy("deleted").parquet(part)
+        deleted = f"{part}/deleted=true"
+        rows = self.spark.read.parquet(deleted) if exists(self.spark, deleted) else self.spark.createDataFrame([], self.tables[tp.table].schema)
+        group = F.col(slices.group) if slices.group else F.lit(None)
+        number = F.floor((key - slices.start) / slices.width).alias("number")
+        counts = rows.groupBy(number, group.cast("long").alias("group_id")).agg(F.count(F.lit(1)).alias("records_deleted"))
+        if slices.group is None:
+            first = 0 if low is None else (low - slices.start) // slices.width
+            last = (slices.end - slices.start) // slices.width + 1 if high is None else (high - slices.start) // slices.width
+            counts = self.spark.range(first, max(first, last)).withColumnRenamed("id", "number").join(counts, "number", "left")
+        begin = F.lit(slices.start) + F.col("number") * slices.width
+        ranges = counts.select(begin.alias("batch_start"), F.least(begin + slices.width - 1, F.lit(slices.end)).alias("batch_end"),
+                               "group_id", F.coalesce("records_deleted", F.lit(0)).alias("records_deleted"))
+        self._write_log(tp, f"{n:05}", ranges, before, gone, started)
+
+    def _write_log(self, tp: TablePlan, part: str, rows: DataFrame, before: int, gone: int, started: float) -> None:
+        """Log a finished part.  Each part has its own folder, so tables written at the same time don't meet."""
+        elapsed = int((time.perf_counter() - started) * 1000)
+        values = {"run_id": F.lit(self.run_id), "table_name": F.lit(tp.table), "rows_before": F.lit(before), "rows_after": F.lit(before - gone),
+                  "deleted_at": F.expr(NOW), "execution_time_ms": F.lit(elapsed)}
+        types = {f.name: f.dataType for f in StructType.fromDDL(LOG_DDL).fields}
+        rows.select(*(values.get(name, F.col(name)).cast(kind).alias(name) for name, kind in types.items())).write.mode("overwrite").parquet(
+            f"{self.path('log')}/{tp.table}/{part}")
+
+    def _rewritten_files(self, table: str) -> list[str] | None:
+        """The files of a table that the run replaced, None if it rewrote the table as a whole."""
+        path = self.path("rewritten", table)
+        return [r.file_path for r in self.spark.read.parquet(path).collect()] if committed(self.spark, path) else None
+
+    def untouched(self, table: str) -> DataFrame | None:
+        """The files of a table that the run left where they are, None if it rewrote all."""
+        files = self._rewritten_files(table)
+        if files is None:
+            return None
+        return self.tables[table].where(~F.col("_metadata.file_path").isin(files)) if files else self.tables[table]
 
     def survivors(self, table: str, written: set[str] | None = None) -> DataFrame:
         """The table after the run: its survivors if the run rewrote it, else the input."""
         if table in (self.written_tables() if written is None else written):
-            return self._read_half("survivors", table)
+            rewritten, untouched = self._read_half("survivors", table), self.untouched(table)
+            return rewritten if untouched is None else untouched.unionByName(rewritten)
         return self.tables[table]
 
     def archive(self, table: str) -> DataFrame:
@@ -265,17 +395,19 @@ class PurgeRun:
     def verify(self, frozen: Plan, expected: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
         """Per table: planned keys still present, kept rows before and after, and ``passed``.
 
-        Each table's survivors are read once: planned keys are flagged in the
-        same pass that counts the rows.  Kept rows before come from
+        What was rewritten is read once: planned keys are flagged in the
+        same pass that counts the rows.  Files left in place are only counted: a planned
+        row in one of them would make the kept rows too many.  Kept rows before come from
         ``expected`` (counted on the input) or, without it, from the input.
         """
         result = None
         written = self.written_tables()
         for tp in frozen.ordered(self.order):
-            after = self.survivors(tp.table, written)
+            untouched = self.untouched(tp.table) if tp.table in written else None
+            after = self.survivors(tp.table, written) if untouched is None else self._read_half("survivors", tp.table)
             flagged = flag_deleted(after, tp).agg(
                 F.count_if(F.col("deleted")).alias("planned_remaining"),
-                F.count(F.lit(1)).alias("kept_after"),
+                (F.count(F.lit(1)) + F.lit(0 if untouched is None else untouched.count())).alias("kept_after"),
             )
             if expected is not None and tp.table in expected:
                 before, deleted = expected[tp.table]
@@ -302,16 +434,23 @@ class PurgeRun:
         if failed:
             raise VerificationFailed(f"survivors do not match the plan for: {', '.join(failed)}")
         written = self.written_tables()
-        manifest = self.spark.createDataFrame(
-            [(r.table_name, self.path("survivors", r.table_name)) for r in rows if r.table_name in written],
-            "table_name string, location string",
-        )
-        manifest.write.mode("overwrite").parquet(self.path("published"))
+        places = []
+        for table in (r.table_name for r in rows if r.table_name in written):
+            places += [(table, unquote(file), "rewritten") for file in self._read_half("survivors", table).inputFiles()]
+            if (gone := self._rewritten_files(table)) is not None:
+                replaced = {_comparable(file) for file in gone}
+                places += [(table, unquote(file), "untouched") for file in self.tables[table].inputFiles() if _comparable(file) not in replaced]
+        self.spark.createDataFrame(places, "table_name string, location string, kind string").write.mode("overwrite").parquet(self.path("published"))
         return rows
 
+    def published(self, table: str) -> DataFrame:
+        """The table after the run, read from the files that the run published."""
+        files = [r.location for r in self.spark.read.parquet(self.path("published")).where(F.col("table_name") == table).collect()]
+        return self.spark.read.schema(self.tables[table].schema).parquet(*files) if files else self.spark.createDataFrame([], self.tables[table].schema)
+
     # ---------------------------------------------------------- whole run
     def execute(self, plan: Plan, names: Sequence[str], execute: bool = True,
-                range_logs: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, bool]:
+                slices: Mapping[str, Slices] | None = None) -> tuple[DataFrame, bool]:
         """Freeze, cap, apply, verify and publish.  Returns (counts per table, refused).
 
         With ``execute=False`` nothing is written and the counts come from the
@@ -326,7 +465,7 @@ class PurgeRun:
             return counts, True
         planned = counts.collect()
         expected = {r.table_name: (r.rows_before, r.rows_deleted) for r in planned}
-        self.apply(frozen, range_logs, expected)
+        self.apply(frozen, slices, expected)
         checked = {r.table_name: r for r in self.publish(self.verify(frozen, expected))}
         # Verification passed, so each rewritten table kept exactly kept_after rows.
         rows = []

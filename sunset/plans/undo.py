@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunset.sources.workdir import committed, exists, job_names, new_run_dir
+from sunset.plans.engine import logged_parts, read_half, read_log
+from sunset.sources.workdir import job_names, new_run_dir
 
 
 class UnknownRun(LookupError):
@@ -26,7 +27,7 @@ class IncompleteArchive(RuntimeError):
 def run_folder(spark: SparkSession, run_id: str) -> str:
     """The folder of the one purge with this run id, whichever job it was."""
     folders = [new_run_dir(spark, job, run_id)[1] for job in job_names(spark)]
-    found = [folder for folder in folders if committed(spark, f"{folder}/log")]
+    found = [folder for folder in folders if logged_parts(spark, folder)]
     if len(found) != 1:
         raise UnknownRun(f"{len(found)} purges have the run id {run_id!r}")
     return found[0]
@@ -40,16 +41,15 @@ def undo_run(spark: SparkSession, run_id: str, current: Mapping[str, DataFrame],
     checked against the run's log before anything is written.
     """
     folder = run_folder(spark, run_id)
-    logged = spark.read.parquet(f"{folder}/log").groupBy("table_name").agg(F.sum("records_deleted").alias("deleted")).collect()
+    logged = read_log(spark, folder).groupBy("table_name").agg(F.sum("records_deleted").alias("deleted")).collect()
     archives = {}
     for table, deleted in logged:
         if table not in current:
             raise KeyError(f"run {run_id} deleted from {table}, which is not among the current tables")
         if not deleted:
             continue
-        path = f"{folder}/split/{table}/deleted=true"
-        archives[table] = spark.read.parquet(path) if committed(spark, f"{folder}/split/{table}") and exists(spark, path) else None
-        held = 0 if archives[table] is None else archives[table].count()
+        archives[table] = read_half(spark, folder, "archive", table, current[table].schema)
+        held = archives[table].count()
         if held != deleted:
             raise IncompleteArchive(f"the archive of {table} in run {run_id} holds {held} of {deleted} rows")
     _, target = new_run_dir(spark, "undo")

@@ -2,7 +2,8 @@
 
 A link says that ``child.child_col`` refers to ``parent.parent_col``.  A
 polymorphic link also names the owner type: the child row belongs to the
-parent only when its ``type_col`` equals ``type_id``.  Links are data, not
+parent only when its ``type_col`` equals ``type_id``, or with ``own_type`` the
+type that the parent row itself has in that column.  Links are data, not
 code, so a cascade or a dependency query works for any schema.
 """
 
@@ -22,6 +23,7 @@ class Link(NamedTuple):
     parent_col: str
     type_id: int | None = None
     type_col: str | None = None
+    own_type: str | None = None
 
     @property
     def constraint_name(self) -> str:

@@ -19,7 +19,7 @@ def billing_sql(name: str) -> str:
 
 def duck(base: str):
     con = duckdb.connect()
-    for t in (*TABLES, *(t for t in POLICY_TABLES if t not in TABLES)):
+    for t in dict.fromkeys((*TABLES, *POLICY_TABLES, "community_logical_unit")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
 

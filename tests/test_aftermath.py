@@ -27,7 +27,7 @@ def test_undo_leaves_later_purges_as_they_are(spark):
     first = purge(spark, rows, "id < 5", "undone")
     second = purge(spark, first.survivors("t"), "id > 15", "standing")
     later = spark.newSession()
-    now = later.read.parquet(second.path("survivors", "t"))
+    now = later.read.parquet(*(r.location for r in later.read.parquet(second.path("published")).collect()))
     once = undo_run(later, first.run_id, {"t": now}, {"t": "id"})
     twice = undo_run(later, first.run_id, once, {"t": "id"})
     want = Counter(map(tuple, rows.where("id <= 15").collect()))
