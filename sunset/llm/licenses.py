@@ -74,6 +74,9 @@ NOTICES = _notices()
 #: Words in a shingle, and share of a notice's shingles that a text must have in one place.
 SHINGLE, CONTAINED = 2, 0.8
 
+#: A notice of up to this many shingles must stand there word for word in its order, longer ones may be changed a little.
+SHORT = 8
+
 #: Bands of one hash each.  A window with half its shingles in common with a notice shares no band once in 65,000 times.
 BANDS = 16
 
@@ -117,6 +120,11 @@ def _has(place: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return (wanted[:, None] == place).any(axis=1)
 
 
+def _in_a_row(place: np.ndarray, wanted: np.ndarray) -> bool:
+    """Whether the wanted values follow each other somewhere in a place."""
+    return len(place) >= len(wanted) and bool((np.lib.stride_tricks.sliding_window_view(place, len(wanted)) == wanted).all(axis=1).any())
+
+
 class Templates:
     """Notices by name, their shingles, and for each width and band the hashes of their windows."""
 
@@ -161,6 +169,8 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: Templates) -> Iterator[p
                     continue
                 for d in np.unique(doc[low:high]).tolist():
                     place = values[low:high][doc[low:high] == d]
+                    if len(wanted) <= SHORT and not _in_a_row(place, wanted):
+                        continue
                     has = _has(place, wanted)
                     share = float(has.mean())
                     if share >= CONTAINED and share > best.get((d, n), (0.0,))[0] and all(_has(place, t).any() for t in templates.telling[n]):
@@ -188,7 +198,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None)
 
     Windows of a few widths slide over the whole text one word at a time.  For each of
     sixteen hash functions a window's least hash is looked up among those of the
-    notices; where one agrees, the notice's full shingle set decides.  Punctuation doesn't
+    notices; where one agrees, the notice's full shingle set decides.  The words of a short notice
+    must follow each other, as they are common ones.  Punctuation doesn't
     count.  Of similar notices of several licences (another version, say), only those count
     whose own words are there, and a notice without a version only where none has one.
     """
