@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunset.billing.purges import about, community_keys
 from sunset.billing.readings import purge_keys
 from sunset.billing.schema import AS_OF, COMMUNITY, KEY
-from sunset.operators.graph import marked_ancestors
+from sunset.operators.graph import heights, marked_ancestors
 from sunset.plans.engine import Plan, PurgeRun
 from sunset.sources.tables import TableSet, read_table
 
@@ -38,6 +38,15 @@ def hierarchy_profile(spark: SparkSession, base: str) -> DataFrame:
     ).select(F.lit("logical_unit_hierarchy").alias("relationship_type"), "*")
 
 
+def unit_deletion_order(spark: SparkSession, base: str) -> DataFrame:
+    """All metering units in levels, so that children go before their parents, with the loops among them.
+
+    A loop, whose units are each other's ancestors, must be deleted as a whole; ``loop_id`` is its lowest unit.
+    """
+    return heights(read_table(spark, base, "community_logical_unit"), UNIT, PARENT).select(
+        F.col("node").alias(UNIT), "level", F.col("loop").alias("loop_id"))
+
+
 def doomed_units(t: TableSet, as_of: datetime = AS_OF) -> DataFrame:
     """Units of the communities that the community purge deletes, and all below them, minus trees that something needs.
 

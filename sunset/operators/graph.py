@@ -136,3 +136,58 @@ def marked_ancestors(edges: DataFrame, marks: DataFrame, node: str = "id", paren
             return found
         count = after
         steps = steps.join(steps.select(F.col("node").alias("above"), F.col("above").alias("next")), "above").select("node", F.col("next").alias("above")).distinct().checkpoint()
+
+
+def _farther(steps: DataFrame) -> DataFrame:
+    """Steps of twice the length; those that would pass the top are gone."""
+    return steps.join(steps.select(F.col("node").alias("above"), F.col("above").alias("next")), "above").select("node", F.col("next").alias("above"))
+
+
+def loops(edges: DataFrame, node: str = "id", parent: str = "parent_id") -> DataFrame:
+    """The nodes whose parents lead back to themselves, with the lowest node of their loop: ``node``, ``loop``.
+
+    ``edges`` has one row per node with its parent, which may be NULL or unknown.  Steps are doubled every round.  Short
+    chains run out of steps soon, and where long steps end on ever fewer nodes, those that stay are the
+    loops.  So the number of rounds grows with the logarithm of the longest chain or loop.
+    """
+    work_root(edges.sparkSession)
+    first = edges.select(F.col(node).alias("node"), F.col(parent).alias("above")).where(F.col("above").isNotNull())
+    first = first.join(edges.select(F.col(node).alias("above")), "above", "left_semi").select("node", "above").checkpoint()
+    steps, before = first, -1
+    ends = steps.select(F.col("above").alias("node")).distinct().checkpoint()
+    while (count := ends.count()) != before:
+        before, steps = count, _farther(steps).checkpoint()
+        ends = steps.select(F.col("above").alias("node")).distinct().checkpoint()
+
+    # Each node of a loop now learns the lowest node among ever more of those after it.
+    known = first.join(ends, "node", "left_semi").withColumn("loop", F.least("node", "above")).checkpoint()
+    while True:
+        ahead = known.select(F.col("node").alias("above"), F.col("above").alias("next"), F.col("loop").alias("__loop"))
+        wider = known.join(ahead, "above").select("node", F.col("next").alias("above"), F.least("loop", "__loop").alias("loop"),
+                                                  (F.col("__loop") < F.col("loop")).alias("changed")).checkpoint()
+        known = wider.drop("changed")
+        if wider.where("changed").isEmpty():
+            return known.select("node", "loop")
+
+
+def heights(edges: DataFrame, node: str = "id", parent: str = "parent_id") -> DataFrame:
+    """Order for deleting children before parents: ``node``, ``level`` and ``loop``, which is NULL outside loops.
+
+    The level is 0 for a node without children, else one more than the highest level among them.  A loop
+    counts as one node.  With steps doubled every round, a tree of depth n takes about log n rounds, and
+    a parent with very many children gets their highest level from partial maxima.
+    """
+    looped = loops(edges, node, parent)
+    named = edges.select(F.col(node).alias("node"), F.col(parent).alias("above")).join(looped, "node", "left").checkpoint()
+    into = looped.select(F.col("node").alias("above"), F.col("loop").alias("__into"))
+    outside = named.where("loop is null and above is not null")
+    # A loop has no parent outside itself, so it is the top of a tree, under the name of its lowest node.
+    steps = outside.join(into, "above", "left").select("node", F.coalesce("__into", "above").alias("above"))
+    steps = steps.join(named.select(F.col("node").alias("above")), "above", "left_semi").select("node", "above").checkpoint()
+    levels, length = named.where("loop is null or loop = node").select("node", F.lit(0).cast("long").alias("level")).checkpoint(), 1
+    while not steps.isEmpty():
+        below = steps.join(levels, "node").groupBy(F.col("above").alias("node")).agg((F.max("level") + length).alias("__below"))
+        levels = levels.join(below, "node", "left").select("node", F.greatest("level", "__below").alias("level")).checkpoint()
+        steps, length = _farther(steps).checkpoint(), 2 * length
+    ordered = named.select(F.col("node").alias("__node"), "loop", F.coalesce("loop", "node").alias("node"))
+    return ordered.join(levels, "node").select(F.col("__node").alias("node"), "level", "loop")

@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sunset.operators.ranges import balanced_ranges
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -55,6 +57,22 @@ def read_jdbc(
     )
 
 
+def read_jdbc_balanced(
+    spark: SparkSession, url: str, table: str, key: str, partitions: int, properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read a live database table in key ranges that hold similar numbers of rows, one connection per range.
+
+    The key column is read first, in ranges of equal width, to see where its keys lie.  Rows that arrive in the meantime
+    are read too, as the outer ranges are open.  ``key`` is an integer column.
+    """
+    properties = dict(properties or {})
+    ends = spark.read.jdbc(url, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) ends", properties=properties).first()
+    if ends[0] is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    keys = read_jdbc(spark, url, table, key, int(ends[0]), int(ends[1]) + 1, partitions, properties).select(key)
+    return spark.read.jdbc(url, table, predicates=[r.sql(key) for r in balanced_ranges(keys, key, partitions)], properties=properties)
+
+
 class TableSet(Mapping[str, DataFrame]):
     """Named tables under one folder, read lazily and at most once."""
 

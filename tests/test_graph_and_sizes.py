@@ -1,10 +1,12 @@
 """Queries without a SQL statement: checked against brute force or laws."""
 
 import duckdb
+import pytest
 
-from sunset.billing import catalog, readings
+from sunset.billing import catalog, readings, units
 from sunset.billing.schema import LINKS, TABLES
 from sunset.operators import graph
+from tests.conftest import data_dir
 
 
 def _levels_by_hand(nodes, edges):
@@ -54,6 +56,48 @@ def test_descendants_reach_the_end_of_a_long_chain_and_leave_cycles(spark):
     assert got == {(n, 0, n) for n in range(40)} | {(50, 50, 0), (51, 50, 1)}
 
 
+def _order_by_hand(parents):
+    """Levels and loops of a ``{node: parent}`` graph, by walking from every node."""
+    def above(n):
+        up = parents[n]
+        return up if up in parents else None
+
+    loop = {}
+    for n in parents:
+        seen, at = [], n
+        while at is not None and at not in seen:
+            seen.append(at)
+            at = above(at)
+        if at == n:
+            loop[n] = min(seen)
+    level = {loop.get(n, n): 0 for n in parents}
+    for n in parents:
+        if n not in loop:
+            far, at = 0, n
+            while at is not None:
+                level[loop.get(at, at)] = max(level[loop.get(at, at)], far)
+                if at in loop:
+                    break
+                far, at = far + 1, above(at)
+    return {(n, level[loop.get(n, n)], loop.get(n)) for n in parents}
+
+
+def test_levels_and_loops_of_units_match_walking_from_every_node(spark, base):
+    graph_of = [(n, n - 1) for n in range(1, 301)]  # a chain below a node that has no row
+    graph_of += [(500, 506), *((n, n - 1) for n in range(501, 507)), (510, 503), (511, 510), (512, 504)]  # a loop of seven with a branch
+    graph_of += [(600, 600), (601, 600), (700, 701), (701, 700), (800, None), (801, 12345), *((n, 800) for n in range(810, 900)), (901, 899)]
+    edges = spark.createDataFrame(graph_of, "id long, parent_id long")
+    assert {tuple(r) for r in graph.heights(edges).collect()} == _order_by_hand(dict(graph_of))
+    assert graph.heights(edges.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unit_deletion_order_covers_every_unit(spark, scale):
+    rows = spark.read.parquet(f"{data_dir(scale)}/community_logical_unit.parquet").select("logical_unit_id", "logical_unit_parent_id").collect()
+    got = units.unit_deletion_order(spark, data_dir(scale)).collect()
+    assert len(got) == len(rows) and {tuple(r) for r in got} == _order_by_hand(dict(map(tuple, rows)))
+
+
 def test_table_sizes_count_rows_exactly(spark, base):
     rows = {r.table_name: r for r in catalog.table_sizes(spark, base).collect()}
     con = duckdb.connect()
