@@ -175,3 +175,16 @@ def backup_storage_impact(spark: SparkSession, base: str, backup_mb: float = 11_
         F.when(full, F.lit("FULL")).otherwise(F.lit("PARTIAL")).alias("savings"),
         savable.cast("double").alias("savable_mb"),
     )
+
+
+def backup_repeated_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Keys that the backup holds with different content: how many versions, and the first and last side by side.
+
+    Versions are ordered by their last update, then by the other columns; equal rows are one version.
+    """
+    order = ("updated_on", "amount", "created_on", "subscription_id", "invoice_detail_id", "invoice_id")
+    version = F.struct(*order)  # structs compare column by column, NULLs first
+    found = billing_tables(spark, base)["subscription_invoice_detail_1"].select(KEY, *order).distinct().groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("versions"), F.min(version).alias("first"), F.max(version).alias("last")).where("versions > 1")
+    shown = ("subscription_id", "invoice_detail_id", "invoice_id", "amount", "created_on", "updated_on")
+    return found.select(KEY, "versions", *(F.col(f"{end}.{name}").alias(f"{end}_{name}") for name in shown for end in ("first", "last")))

@@ -100,6 +100,25 @@ def inactive_accounts_strict(spark: SparkSession, base: str, as_of: datetime = A
     return inactive_account_set(billing_tables(spark, base), as_of, strict=True)
 
 
+def contact_guard_breakdown(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For each moved-out contact that the account purge spares: which guard protects it, through how many rows and until when.
+
+    A contact without a row here is one that the purge deletes.  ``last_date`` is NULL where only
+    open or zero-dated tenancies protect.
+    """
+    t, lim = billing_tables(spark, base), limit(CONTACT_YEARS, as_of)
+    tenant, to = t["tenant"], F.col("to_date")
+    movers = t["contact"].select("contact_id").join(tenant.where(_moved_out(tenant, lim)).select("contact_id"), "contact_id", "left_semi")
+    owned = {"invoice": (ACCOUNT, "invoice_date"), "journal_entry": (ACCOUNT, "journal_entry_date"), "email": (ACCOUNT, "email_date"),
+             "note": (TENANT_CONTACT, "last_updated_on")}
+    protecting = tenant.where(_open_or_recent(to, lim)).select("contact_id", F.lit("tenancy").alias("guard"), F.when(~is_zero_date(to), to).alias("date"))
+    for name, (owner, date) in owned.items():
+        rows = t[name].where((F.col("object_type_id") == owner) & (F.col(date) >= ts(lim)))
+        protecting = protecting.unionByName(rows.select(F.col("object_id").alias("contact_id"), F.lit(name).alias("guard"), F.col(date).alias("date")))
+    found = protecting.groupBy("contact_id", "guard").agg(F.count(F.lit(1)).alias("protecting_rows"), F.max("date").alias("last_date"))
+    return found.join(movers, "contact_id", "left_semi")
+
+
 def account_cutoff(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
     """Highest contact ID and count of inactive accounts, the account policy's cutoff."""
     t = billing_tables(spark, base)

@@ -394,3 +394,25 @@ def inherited_summary(spark: SparkSession, base: str, as_of: datetime = AS_OF) -
         ])
 
     return _per_table(one)
+
+
+def bill_dating_conflicts(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Invoices with an old bill and one that isn't, and the lines that the line purge keeps because of them.
+
+    A due date is old, recent or invalid (missing, zero or up to 1900).  Lines are counted per invoice, and
+    subscription lines per line, before they meet, so an invoice with very many lines is one row.
+    """
+    t, lim, due = billing_tables(spark, base), ts(limit(LINE_YEARS, as_of)), F.col("payment_due_date")
+    old, recent = (due > ts(VALID_FROM)) & (due < lim), due >= lim
+    bills = t["sm_bill"].groupBy("invoice_id").agg(
+        F.count_if(old).alias("old_bills"), F.count_if(recent).alias("recent_bills"), F.count(F.lit(1)).alias("__bills"),
+        F.max(F.when(old, due)).alias("last_old_due"), F.max(F.when(recent, due)).alias("last_recent_due"))
+    mixed = bills.where("old_bills > 0 and old_bills < __bills").join(t["invoice"].select("invoice_id"), "invoice_id", "left_semi")
+    subscribed = t["subscription_invoice_detail"].groupBy("invoice_detail_id").agg(F.count(F.lit(1)).alias("__subscribed"))
+    lines = t["invoice_detail"].select("invoice_id", "invoice_detail_id").join(mixed, "invoice_id", "left_semi")
+    kept = lines.join(subscribed, "invoice_detail_id", "left").groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("__lines"), F.sum("__subscribed").alias("__subscribed"))
+    return mixed.join(kept, "invoice_id", "left").select(
+        "invoice_id", "old_bills", "recent_bills", (F.col("__bills") - F.col("old_bills") - F.col("recent_bills")).alias("invalid_bills"),
+        "last_old_due", "last_recent_due", F.coalesce("__lines", F.lit(0)).cast("long").alias("kept_lines"),
+        F.coalesce("__subscribed", F.lit(0)).cast("long").alias("kept_subscription_lines"))
