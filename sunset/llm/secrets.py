@@ -84,7 +84,7 @@ def _randomness(part: Column) -> Column:
     mixed, others = part.rlike("[0-9]") & part.rlike("[A-Za-z]"), F.length(F.regexp_replace(part, "[A-Za-z0-9]", ""))
     tested = _bound(_bound(symbols, coded), lambda x: _bound(_tests(x["codes"], x["size"]), _combined))
     crowded = _upper_tail(2 * (F.sqrt(others - F.lit(0.5)) - F.sqrt(F.length(part) / 32)))  # 2 of base64's 64 symbols
-    return F.when(mixed & (others > 0), _bound(tested * F.greatest(crowded, F.lit(1e-90)), lambda p: p * (1 - F.ln(p)))).when(mixed, tested)
+    return F.when(mixed & (others > 0), _bound(tested * F.greatest(crowded, F.lit(1e-90)), _combined)).when(mixed, tested)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -93,11 +93,16 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _tests(codes: Column, size: Column) -> Column:
-    """Chi-squared, runs and serial-correlation p-values of symbol numbers below ``size``."""
-    length, middle, free = F.size(codes).cast("double"), (size - 1) / 2, size - 1
+    """Product of two p-values of symbol numbers below ``size``: of chi-squared, and of runs and serial correlation."""
+    length, middle = F.size(codes).cast("double"), (size - 1) / 2
     squares = F.aggregate(codes, F.lit(0.0), lambda s, c: s + F.size(F.filter(codes, lambda x: x == c)).cast("double"))
-    spread = F.sqrt(2 / (9 * free))
-    uniform = _upper_tail((F.pow((squares * size / length - length) / free, F.lit(1 / 3)) - 1) / spread + spread)
+    # Chi-squared counts the pairs of equal symbols.  Their exact mean, variance and skew give the curve, as short strings are far from the usual one.
+    couples, chance = length * (length - 1) / 2, 1 / size
+    variance = couples * chance * (1 - chance)
+    skewed = variance * (1 - 2 * chance) + length * (length - 1) * (length - 2) * chance * chance * (1 - chance)
+    free = 8 * F.pow(variance, F.lit(3)) / (skewed * skewed)
+    excess = F.greatest(1 + ((squares - length - 1) / 2 - couples * chance) * F.sqrt(2 / (free * variance)), F.lit(0.0))
+    uniform = _upper_tail((F.pow(excess, F.lit(1 / 3)) - 1 + 2 / (9 * free)) / F.sqrt(2 / (9 * free)))
 
     pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     turns = F.size(F.filter(pairs, lambda p: (p["a"] > middle) != (p["b"] > middle))).cast("double")
@@ -107,13 +112,23 @@ def _tests(codes: Column, size: Column) -> Column:
 
     product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
     serial = 2 * _upper_tail(F.abs(product) * 12 / (size * size - 1) / F.sqrt(length - 1))
-    return F.greatest(uniform, F.lit(1e-90)) * F.greatest(F.least(runs, F.lit(1.0)), F.lit(1e-90)) * F.greatest(F.least(serial, F.lit(1.0)), F.lit(1e-90))
+    order = F.least(2 * F.least(runs, serial), F.lit(1.0))  # the two look at the same neighbours, so they count as one test
+    return F.greatest(uniform, F.lit(1e-90)) * F.greatest(order, F.lit(1e-90))
 
 
 def _combined(product: Column) -> Column:
-    """Fisher's combination of three p-values, from their product."""
-    half = -F.ln(product)
-    return product * (1 + half + half * half / 2)
+    """Fisher's combination of two p-values, from their product."""
+    return product * (1 - F.ln(product))
+
+
+def _cutoff(counts: dict[int, int]) -> int:
+    """The step of p-values from which on strings are dismissed, given how many strings each step has."""
+    total, below, cutoff = sum(counts.values()), 0, STEPS * POWERS + 1
+    for step in sorted(counts, reverse=True):
+        below += counts[step]
+        if 10 ** (-step / STEPS) * total <= FALSE_DISMISSALS * below:
+            cutoff = step
+    return cutoff
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -124,10 +139,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Strings of 24 or more symbols with letters and digits that no known form covers
     are tested for randomness.  Most are ordinary text and get a tiny p-value.  They
-    are dismissed by the rule of Benjamini and Hochberg over all strings of all rows, so
-    that at most ``FALSE_DISMISSALS`` of the dismissed are random; the rest are
-    secrets.  A random string is as likely to be kept at any length.  The rule needs counts
-    of p-values in fixed steps only, so it costs one small aggregation at any size.
+    are dismissed by the rule of Benjamini and Hochberg, so that at most ``FALSE_DISMISSALS``
+    of the dismissed are random; the rest are secrets.  Tests tell more about long strings than about
+    short ones, so the rule is applied to the strings of each length band (24 to 31 symbols, 32 to 63, and so on)
+    in all rows: many short words can't decide about the few long keys, nor the other way round.  The
+    rule needs counts of p-values in fixed steps only, so it costs one small aggregation at any size.
     """
     return _with_secrets(docs, ["doc_id"]).select("row.doc_id", "secrets")
 
@@ -145,13 +161,10 @@ def _with_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
         F.least(F.lit(STEPS * POWERS), F.floor(-STEPS * F.log10(F.greatest(_randomness(s["part"]), F.lit(1e-300))))).alias("step")))
     found = stage(found.withColumn("_others", F.filter(weighed, lambda s: s["step"].isNotNull())), "secrets")
 
-    counts = found.select(F.explode("_others.step").alias("step")).groupBy("step").count().collect()  # one row for each step at most
-    total, below, cutoff = sum(c["count"] for c in counts), 0, STEPS * POWERS + 1
-    for c in sorted(counts, key=lambda c: -c["step"]):
-        below += c["count"]
-        if 10 ** (-c["step"] / STEPS) * total <= FALSE_DISMISSALS * below:
-            cutoff = c["step"]
-    random = F.transform(F.filter("_others", lambda s: s["step"] < cutoff), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank")))
+    band = lambda s: F.floor(F.log2(s["end"] - s["start"])).cast("int")
+    counts = found.select(F.explode("_others").alias("s")).groupBy(band(F.col("s")).alias("band"), "s.step").count().collect()  # a row for each band and step at most
+    cutoffs = F.array(*(F.lit(_cutoff({c["step"]: c["count"] for c in counts if c["band"] == b})) for b in range(32)))
+    random = F.transform(F.filter("_others", lambda s: s["step"] < cutoffs[band(s)]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank")))
     return found.select("row", F.array_sort(F.concat("_known", random)).alias("secrets"))
 
 
