@@ -30,18 +30,31 @@ from sunset.sources.workdir import exists, work_root
 
 OUTPUT_COLUMNS = ["reading_id", "guid", "date_imported", "logical_unit_id"]
 
+#: Every micro-batch meets the whole set of billed guids, so it takes up to so many times the set's size in reading files.
+BATCH_TO_BILLED = 4
+
 
 def start_expiry_stream(spark: SparkSession, source_dir: str, schema: StructType, usage: DataFrame,
-                        limit: datetime, output: str, checkpoint: str, files_per_batch: int = 1,
+                        limit: datetime, output: str, checkpoint: str, files_per_batch: int | None = None,
                         file_glob: str = "*.parquet", available_now: bool = True) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it stops once the files present are consumed."""
+    """Start the stream; with ``available_now`` it stops once the files present are consumed.
+
+    Without ``files_per_batch``, micro-batches grow with the set of billed guids.  Batches of a
+    fixed size would shuffle that set once for each of them: with ten times the data, a
+    hundred times as many bytes.
+    """
     # The usage set is static for the run: reduce it to distinct guids once and
     # checkpoint it, so micro-batches read that small set instead of rescanning usage.
     work_root(spark)
     billed = usage.select("guid").where(F.col("guid").isNotNull()).distinct().checkpoint()
+    if files_per_batch is None:
+        size = billed.agg(F.sum(F.octet_length("guid"))).first()[0] or 0
+        pace = {"maxBytesPerTrigger": max(1, BATCH_TO_BILLED * size)}
+    else:
+        pace = {"maxFilesPerTrigger": files_per_batch}
     readings = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**pace)
         .option("pathGlobFilter", file_glob)
         .parquet(source_dir)
     )

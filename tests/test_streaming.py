@@ -59,3 +59,15 @@ def test_registered_stream_reads_a_folder_of_part_files(spark, base, scratch):
         spark.read.parquet(f"{base}/{t}.parquet").repartition(3).write.parquet(f"{folder}/{t}.parquet")
     assert _rows(reading_expiry_stream(spark, folder)) == _rows(unbilled_readings(spark, base))
     assert _rows(reading_expiry_stream(spark, base)) == _rows(unbilled_readings(spark, base))
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    """Every batch shuffles the billed guids, so the number of batches must not follow the number of files."""
+    src, out = os.path.join(scratch, "many"), os.path.join(scratch, "expired")
+    rows = spark.range(600).select(F.col("id").alias("reading_id"), F.concat(F.lit("guid-"), "id").alias("guid"), F.lit(1).cast("long").alias("logical_unit_id"),
+                                   F.lit(datetime(2020, 1, 1)).cast("timestamp_ntz").alias("date_imported"))
+    rows.repartition(6).write.parquet(src)
+    usage = spark.range(100, 9000).select(F.concat(F.lit("guid-"), "id").alias("guid"))
+    start_expiry_stream(spark, src, rows.schema, usage, datetime(2024, 1, 1), out, os.path.join(scratch, "chk")).awaitTermination()
+    assert len([name for name in os.listdir(out) if name.startswith("batch_id=")]) == 1
+    assert sorted(r.reading_id for r in read_expired(spark, out).collect()) == list(range(100))
