@@ -32,7 +32,7 @@ from sunset.billing.schema import (
 )
 from sunset.functions.dates import is_zero_date, ts
 from sunset.operators import cutoffs
-from sunset.operators.eligibility import matched
+from sunset.operators.eligibility import unmatched
 from sunset.sources.tables import read_table, table_path
 from sunset.sources.workdir import is_folder, new_run_dir
 
@@ -123,15 +123,14 @@ def verify_purge(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> Dat
     run, _ = reading_purge(spark, t, as_of)
     frozen = run.freeze(reading_plan(t, as_of))
     check = run.verify(frozen)
-    usage = t["sm_usage"]
 
-    def linked(readings: DataFrame) -> DataFrame:
-        by_id = matched(usage, readings, "reading_id", "reading_id").select("sm_usage_id")
-        by_guid = matched(usage, readings, "guid", "guid").select("sm_usage_id")
-        return by_id.unionByName(by_guid).distinct()
-
-    before, after = linked(t["reading"]), linked(run.survivors("reading"))
-    orphans = before.join(after, "sm_usage_id", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("new_orphans"))
+    # One join after another, not a union of joins: Spark may give a whole branch of a union to one task.
+    links = [("reading_id", "reading_id"), ("guid", "guid")]
+    without = unmatched(t["sm_usage"].select("reading_id", "guid"), run.survivors("reading"), links)
+    never = unmatched(without, t["reading"], links)
+    rows = F.count(F.lit(1)).cast("long")
+    orphans = without.agg(rows.alias("__without")).crossJoin(never.agg(rows.alias("__never"))).select(
+        (F.col("__without") - F.col("__never")).alias("new_orphans"))
     return check.crossJoin(orphans).select(
         "planned_remaining", "kept_before", "kept_after", "new_orphans",
         (F.col("passed") & (F.col("new_orphans") == 0)).alias("passed"),

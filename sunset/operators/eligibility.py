@@ -107,12 +107,6 @@ def unmatched(df: DataFrame, other: DataFrame, on: str | Sequence[tuple[str, str
     return result
 
 
-def matched(df: DataFrame, other: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``left_col`` equals some non-NULL ``other.right_col``."""
-    values = other.select(F.col(right_col).alias("__match")).where(F.col("__match").isNotNull()).distinct()
-    return df.join(values, df[left_col] == values["__match"], "left_semi")
-
-
 def not_in_fail_safe(df: DataFrame, col: str, holds: DataFrame, hold_col: str) -> DataFrame:
     """SQL ``col NOT IN (SELECT hold_col FROM holds)``, NULL-aware.
 

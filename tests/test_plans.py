@@ -7,7 +7,8 @@ import io
 
 import pytest
 
-from sunset.billing import backup, catalog, contacts, lines, readings
+from sunset.billing import backup, catalog, contacts, jobs, lines, readings
+from tests.conftest import data_dir
 
 REPORT_MODULES = (readings, contacts, lines, backup, catalog)
 # Functions that run Spark actions while building their result (loops, scalars, streams).
@@ -70,3 +71,10 @@ def test_library_imports_without_the_entry_module():
     for mod in ("sunset.billing.purges", "sunset.billing.jobs", "sunset.billing.extended",
                 "sunset.streaming.reading_expiry", "sunset.plans.engine", "sunset.plans.cascade"):
         importlib.import_module(mod)
+
+
+@pytest.mark.parametrize("job", [jobs.verify_purge])
+def test_checks_after_a_purge_join_outside_unions(spark, job):
+    """A branch of a union that Spark deems small becomes one task, which then holds all keys of a link."""
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert "Union" not in plan
