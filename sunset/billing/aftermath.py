@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,34 +31,48 @@ AUDITED_LINKS: tuple[tuple[str, str, str, str, str], ...] = (
     ("sm_usage", "guid", "reading", "guid", "true"),
 )
 
+#: Rows of a large table that one task audits.  Spark sizes tasks by compressed bytes, and in those ids take very few.
+TASK_ROWS = 500_000
 
-def orphan_audit(t: TableSet, plan: Plan, lost_path: str) -> DataFrame:
+AUDIT_DDL = "child_table string, child_column string, parent_table string, orphans_before long, orphans_after long, new_orphans long"
+
+
+def orphan_audit(t: TableSet, plan: Plan, lost_path: str, parallel: int = 4) -> DataFrame:
     """Per link, the rows without a parent before and after ``plan``, and those that lose theirs by it.
 
-    The keys of the latter are written to ``lost_path``.  Children are counted per
-    link value before they meet their parents, so a parent with very many children
-    is one row.
+    The keys of the latter are written to ``lost_path``, partitioned by link.  Children are
+    counted per link value before they meet their parents, so a parent with very many
+    children is one row.  Each link has jobs of its own: in one union of all links,
+    Spark may give a whole link to one task.
     """
-    def flagged(table: str) -> DataFrame:
-        return flag_deleted(t[table], plan.tables[table]) if table in plan.tables else t[table].withColumn("deleted", F.lit(False))
+    sizes = {name: t[name].count() for name in plan.tables}
 
-    counts, lost = None, None
-    for child, column, parent, key, holds in AUDITED_LINKS:
-        names = [F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table")]
+    def flagged(table: str) -> DataFrame:
+        if table not in plan.tables:
+            return t[table].withColumn("deleted", F.lit(False))
+        rows, planned, tasks = t[table], plan.tables[table], sizes[table] // TASK_ROWS
+        if tasks > t.spark.sparkContext.defaultParallelism:
+            # of two sides of a join, the one with more partitions sets the number for both
+            rows = rows.repartition(max(tasks, int(t.spark.conf.get("spark.sql.shuffle.partitions"))), planned.key)
+        return flag_deleted(rows, planned)
+
+    def audit(link: tuple[str, str, str, str, str]) -> tuple:
+        child, column, parent, key, holds = link
         rows = flagged(child).where(holds).where(F.col(column).isNotNull())
         rows = rows.select(F.col(KEY[child]).alias("child_key"), F.col(column).alias("value"), "deleted")
-        parents = flagged(parent).groupBy(F.col(key).alias("value")).agg(F.bool_or(~F.col("deleted")).alias("stays"))
+        parents = flagged(parent).where(F.col(key).isNotNull()).groupBy(F.col(key).alias("value")).agg(F.bool_or(~F.col("deleted")).alias("stays"))
         per_value = rows.groupBy("value").agg(F.count("*").alias("before"), F.count_if(~F.col("deleted")).alias("after"))
         missing, gone = F.col("stays").isNull(), ~F.col("stays")
         found = per_value.join(parents, "value", "left").agg(*(
-            F.coalesce(F.sum(F.when(when, F.col(number))), F.lit(0)).cast("long").alias(name) for name, when, number in (
-                ("orphans_before", missing, "before"), ("orphans_after", missing | gone, "after"), ("new_orphans", gone, "after")))
-        ).select(*names, "orphans_before", "orphans_after", "new_orphans")
-        left = rows.where(~F.col("deleted")).join(parents.where(gone), "value", "left_semi").select(*names, "child_key")
-        counts = found if counts is None else counts.unionByName(found)
-        lost = left if lost is None else lost.unionByName(left)
-    lost.write.mode("overwrite").parquet(lost_path)
-    return counts
+            F.coalesce(F.sum(F.when(when, F.col(number))), F.lit(0)).cast("long") for when, number in (
+                (missing, "before"), (missing | gone, "after"), (gone, "after")))).first()
+        left = rows.where(~F.col("deleted")).join(parents.where(gone), "value", "left_semi").select("child_key")
+        left.write.mode("overwrite").parquet(f"{lost_path}/child_table={child}/child_column={column}/parent_table={parent}")
+        return child, column, parent, *found
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(audit, AUDITED_LINKS))
+    return t.spark.createDataFrame(counts, AUDIT_DDL)
 
 
 def purge_orphan_audit(spark: SparkSession, base: str, as_of: datetime = AS_OF, run_id: str | None = None) -> DataFrame:

@@ -78,6 +78,12 @@ def test_orphan_audit_matches_plain_joins(spark):
         assert lost[child, column, parent] == fresh
 
 
+def test_orphan_audit_is_the_same_in_small_tasks(spark, monkeypatch):
+    whole = aftermath.purge_orphan_audit(spark, data_dir("sf0.001")).collect()
+    monkeypatch.setattr(aftermath, "TASK_ROWS", 20)
+    assert aftermath.purge_orphan_audit(spark, data_dir("sf0.001")).collect() == whole
+
+
 def test_each_guard_keeps_a_community(spark):
     old, new = datetime(2010, 1, 1), datetime(2024, 1, 1)
     rows = lambda data, ddl: spark.createDataFrame(data, ddl)

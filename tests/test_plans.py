@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from sunset.billing import backup, catalog, contacts, jobs, lines, readings
+from sunset.billing import aftermath, backup, catalog, contacts, jobs, lines, readings
 from tests.conftest import data_dir
 
 REPORT_MODULES = (readings, contacts, lines, backup, catalog)
@@ -73,7 +73,7 @@ def test_library_imports_without_the_entry_module():
         importlib.import_module(mod)
 
 
-@pytest.mark.parametrize("job", [jobs.verify_purge])
+@pytest.mark.parametrize("job", [jobs.verify_purge, aftermath.purge_orphan_audit])
 def test_checks_after_a_purge_join_outside_unions(spark, job):
     """A branch of a union that Spark deems small becomes one task, which then holds all keys of a link."""
     plan = _plan(job(spark, data_dir("sf0.001")))
